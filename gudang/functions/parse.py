@@ -27,7 +27,7 @@ def parse_sale_date(c) -> Column:
     ISO text and impossible dates such as ``31/02/2026`` give null.
     """
     t = trim_ws(c)
-    return F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, F.lit("d/M/yyyy")))
+    return F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, "d/M/yyyy"))
 
 
 def parse_store_id(c) -> Column:
@@ -62,13 +62,13 @@ def date_in_file_name(c) -> Column:
     as ``20261399`` are skipped; null when no valid date is found.
     """
     matches = F.regexp_extract_all(file_name_only(c), F.lit(r"20[0-9]{6}"), 0)
-    return F.array_max(F.transform(matches, lambda m: F.try_to_date(m, F.lit("yyyyMMdd"))))
+    return F.array_max(F.transform(matches, lambda m: F.try_to_date(m, "yyyyMMdd")))
 
 
 def first_eight_digit_date(c) -> Column:
     """The first run of eight digits read as ``yyyyMMdd``; null if none or invalid."""
     digits = F.regexp_extract(_col(c), r"([0-9]{8})", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def null_tokens_to_null(c) -> Column:

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, as str.strip()/str.split() in Python see it: the
-# Unicode White_Space property plus the ASCII information separators.
-_WS = r"[\s\x1c-\x1f]"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
-_RUN_WS = rf"(?U){_WS}+"
+# White space as Python's str.strip()/str.split() see it: the Unicode
+# White_Space characters plus the ASCII information separators 0x1C-0x1F.
+WHITE_SPACE_CLASS = (
+    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+_EDGE_WS = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+_RUN_WS = rf"{WHITE_SPACE_CLASS}+"
 
 UNKNOWN_BRAND = "UNKNOWN"
 UNKNOWN_STORE = "UNKNOWN STORE"
