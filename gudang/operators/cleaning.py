@@ -103,13 +103,18 @@ def clean_stock_lines(stock_extract: DataFrame, keyword: str = CATEGORY_KEYWORD)
     )
 
 
-def kept_sales_lines(sales_extract: DataFrame, upload_requests: DataFrame) -> DataFrame:
-    """Lines a sales load keeps: valid files, laptop category, date and store parsed."""
+def kept_sales_lines(sales_extract: DataFrame, upload_requests: DataFrame | None) -> DataFrame:
+    """Lines a sales load keeps: valid files, laptop category, date and store parsed.
+
+    Without ``upload_requests`` no file is dropped for its header.
+    """
     lines = clean_sales_lines(sales_extract).where("kept")
+    if upload_requests is None:
+        return lines
     return drop_invalid_files(lines, upload_requests, "sales")
 
 
-def prepare_sales_batch(sales_extract: DataFrame, upload_requests: DataFrame) -> DataFrame:
+def prepare_sales_batch(sales_extract: DataFrame, upload_requests: DataFrame | None) -> DataFrame:
     """Daily batch per (file, date, store, brand), as the sales loader prepares it.
 
     Quantity and revenue are summed (returns are negative); the store name is
@@ -127,7 +132,7 @@ SALES_BATCH_COLUMNS = ("source_file", "sale_date", "id_store", "brand", "store_n
 
 
 def prepare_stock_batch(
-    stock_extract: DataFrame, upload_requests: DataFrame, fallback: dt.date
+    stock_extract: DataFrame, upload_requests: DataFrame, fallback: dt.date, check_headers: bool = True
 ) -> DataFrame:
     """Snapshot batch per (file, snapshot date, store, brand) with buckets and volume.
 
@@ -135,7 +140,8 @@ def prepare_stock_batch(
     group, so the brand still appears.
     """
     kept = clean_stock_lines(stock_extract).where("kept")
-    kept = drop_invalid_files(kept, upload_requests, "stock")
+    if check_headers:
+        kept = drop_invalid_files(kept, upload_requests, "stock")
     dates = snapshot_dates(upload_requests, stock_extract, fallback).select(
         F.col("file_name").alias("source_file"), F.col("snapshot_date").alias("stock_date")
     )
