@@ -20,6 +20,7 @@ from gudang.operators.requests import (
     last_request_of_file, require_columns, snapshot_dates,
 )
 from gudang.plans.periods import FALLBACK_SNAPSHOT_DATE
+from gudang.session import work_folder
 from gudang.sources.tables import Tables
 
 # Lines dated more than this many days before their file are late.
@@ -270,6 +271,25 @@ def conflicting_resends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conflicting_resends(t.sales_extract, t.upload_requests)
 
 
+def quarantine_sales_rejects(
+    sales_extract: DataFrame, upload_requests: DataFrame, quarantine_dir: str
+) -> DataFrame:
+    """Write every dropped sales line with its reason to a quarantine table, per reason.
+
+    Returns the quarantine table as written.
+    """
+    rejects = C.sales_row_rejects(sales_extract, upload_requests)
+    spark = sales_extract.sparkSession
+    rejects.write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
+    return spark.read.parquet(quarantine_dir).select("source_file", "source_row", "reason", "raw_date", "raw_store")
+
+
+def sales_row_rejects_job(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    target = quarantine_dir or work_folder(spark, "quarantine") + "/sales_rejects"
+    return quarantine_sales_rejects(t.sales_extract, t.upload_requests, target)
+
+
 def store_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return store_identity_groups(t.dim_store, t.sales_extract, t.stock_extract)

@@ -64,7 +64,8 @@ class Warehouse:
         path = self.path(name)
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        df = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return df.select(*[f.name for f in SCHEMAS[name].fields])
 
     def runs(self) -> DataFrame:
         path = self.path("_runs")
@@ -425,6 +426,43 @@ def upsert_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upsert_view(spark, tables_dir, "fact_stock", MG.STOCK_KEY, MG.STOCK_MEASURES)
 
 
+def evolve_tables(wh: Warehouse) -> DataFrame:
+    """Create missing warehouse tables empty and rewrite stock facts in the current schema.
+
+    Rows written before error units existed get ``error_new_units = 0``; only
+    partitions holding such rows are rewritten.
+    """
+    spark = wh.spark
+    for name in ("dim_store", "dim_brand"):
+        if not _exists(spark, wh.path(name)):
+            spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(wh.path(name))
+    for name in ("fact_sales", "fact_stock", "upload_log"):
+        if not _exists(spark, wh.path(name)):
+            part = PARTITION_OF[name]
+            empty = spark.createDataFrame([], SCHEMAS[name])
+            if part not in empty.columns:
+                empty = empty.withColumn(part, F.lit(None).cast("string"))
+            empty.write.mode("overwrite").partitionBy(part).parquet(wh.path(name))
+    stock = wh.read("fact_stock")
+    old_days = _collect_dates(stock.where(F.col("error_new_units").isNull()), "stock_date")
+    if old_days:
+        stage = wh.path("_staging/evolve-fact_stock")
+        upgraded = stock.where(F.col("stock_date").isin(old_days)).withColumn(
+            "error_new_units", F.coalesce("error_new_units", F.lit(0)).cast("bigint")
+        )
+        upgraded.write.mode("overwrite").parquet(stage)
+        spark.read.parquet(stage).select(*[f.name for f in SCHEMAS["fact_stock"].fields]).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("stock_date").parquet(wh.path("fact_stock"))
+    return wh.read("fact_stock")
+
+
+def evolve_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy a folder's warehouse and bring its stock facts to the current schema."""
+    wh = Warehouse.create_from(spark, tables_dir, work_folder(spark, "evolve"))
+    return evolve_tables(wh)
+
+
 def upsert_counts(tables: Tables, fallback: dt.date = FALLBACK_SNAPSHOT_DATE) -> DataFrame:
     """Dry run per file: keys a load of that file alone would insert and update."""
     reqs = ordered_requests(tables.upload_requests)
@@ -452,3 +490,37 @@ def upsert_counts(tables: Tables, fallback: dt.date = FALLBACK_SNAPSHOT_DATE) ->
 
 def upsert_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_counts(Tables(spark, tables_dir))
+
+
+def daily_refresh(
+    spark: SparkSession, wh: Warehouse, upload_requests, sales_extract, stock_extract, out_dir: str,
+    today: dt.date | None = None,
+) -> DataFrame:
+    """The daily flow: load the queue, then publish both reports for the default dates.
+
+    D is the newest sales date and K the newest snapshot date of the loaded
+    warehouse (a missing snapshot is reported as zero stock, not refused).
+    """
+    from gudang.plans import analytics, brand_report, dashboard
+    from gudang.plans.periods import TODAY
+
+    process_queue(spark, wh, upload_requests, sales_extract, stock_extract)
+    fact_sales, fact_stock = wh.read("fact_sales"), wh.read("fact_stock")
+    dates = analytics.latest_dates(fact_sales, fact_stock, today or TODAY).first()
+    d = dates.latest_sale_date
+    k = dates.latest_stock_date or d
+    dashboard.publish_reports(
+        fact_sales, fact_stock, wh.read("dim_store"), wh.read("dim_brand"), d, k, out_dir, require_snapshot=False
+    )
+    report = brand_report.brand_report(fact_sales, fact_stock, wh.read("dim_brand"), d, k)
+    return report.select(
+        F.lit(d).cast("date").alias("report_date"), F.lit(k).cast("date").alias("snapshot_date"), *report.columns
+    )
+
+
+def daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, _ = load_folder(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    return daily_refresh(
+        spark, wh, t.upload_requests, t.sales_extract, t.stock_extract, work_folder(spark, "reports")
+    )
