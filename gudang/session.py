@@ -49,3 +49,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
         local = path[len("file:"):] if path.startswith("file:") else path
         os.makedirs(local, exist_ok=True)
     return path
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path (other paths are returned unchanged)."""
+    return path[len("file:"):] if path.startswith("file:") else path
