@@ -15,8 +15,13 @@ WHITE_SPACE_CLASS = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_WS = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 _RUN_WS = rf"{WHITE_SPACE_CLASS}+"
+# The same characters as a plain set, for the native (regex-free) edge trim.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 UNKNOWN_BRAND = "UNKNOWN"
 UNKNOWN_STORE = "UNKNOWN STORE"
@@ -44,7 +49,7 @@ def _col(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Strip Unicode white space at both ends; inner runs stay."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_ws(c) -> Column:
@@ -82,15 +87,17 @@ def _canonical_lookup(upper_text: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), upper_text)
 
 
-def normalize_brand(c) -> Column:
+def normalize_brand(c, collapsed: bool = False) -> Column:
     """Canonical brand name of a raw brand spelling.
 
     White space is collapsed; empty, null or ``nan`` (any case) give
     ``UNKNOWN``; the nine well-known brands get their canonical spelling;
     anything else is title-cased.  Applying it twice turns ``UNKNOWN`` into
-    ``Unknown``, so it is applied exactly once per value.
+    ``Unknown``, so it is applied exactly once per value.  Pass
+    ``collapsed=True`` for a column already through ``collapse_ws`` (computed
+    once in an earlier projection, the regex then runs once per row).
     """
-    t = collapse_ws(c)
+    t = _col(c) if collapsed else collapse_ws(c)
     canonical = _canonical_lookup(F.upper(t))
     return (
         F.when(t.isNull() | (t == "") | (F.lower(t) == "nan"), F.lit(UNKNOWN_BRAND))
@@ -99,14 +106,14 @@ def normalize_brand(c) -> Column:
     )
 
 
-def extract_brand(c) -> Column:
+def extract_brand(c, collapsed: bool = False) -> Column:
     """Brand read from a stock product name.
 
     ``Macbook…`` is Apple; otherwise the token after a leading word
     ``Laptop`` (up to white space or ``/``), stripped of outer punctuation
     and normalised; any other shape is ``UNKNOWN``.
     """
-    t = collapse_ws(c)
+    t = _col(c) if collapsed else collapse_ws(c)
     token = F.regexp_extract(t, r"(?i)^laptop ([^\s/]+)", 1)
     punct = "".join("\\" + ch for ch in BRAND_TOKEN_PUNCTUATION)
     token = F.regexp_replace(token, rf"^[{punct}]+|[{punct}]+$", "")

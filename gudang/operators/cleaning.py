@@ -20,7 +20,8 @@ from gudang.functions.parse import (
     parse_quantity, parse_revenue, parse_sale_date, parse_store_id,
 )
 from gudang.functions.text import (
-    contains_keyword, default_store_name, extract_brand, normalize_brand, strip_category_prefix, trim_ws,
+    collapse_ws, contains_keyword, default_store_name, extract_brand, normalize_brand, strip_category_prefix,
+    trim_ws,
 )
 from gudang.operators.requests import drop_invalid_files, snapshot_dates
 
@@ -43,13 +44,15 @@ def clean_sales_lines(sales_extract: DataFrame, keyword: str = CATEGORY_KEYWORD)
     laptop = contains_keyword(trim_ws("main_category"), keyword) & contains_keyword(
         trim_ws("sub_category"), keyword
     )
+    # The brand's white space is collapsed once here; the rule below reads it several times.
+    lines = lines.withColumn("_brand", collapse_ws("brand_name"))
     typed = lines.select(
         "source_file",
         "source_row",
         parse_sale_date("date_text").alias("sale_date"),
         parse_store_id("id_store").alias("id_store"),
         default_store_name(trim_ws("store_name")).alias("store_name"),
-        normalize_brand("brand_name").alias("brand"),
+        normalize_brand("_brand", collapsed=True).alias("brand"),
         parse_quantity("quantity").alias("qty"),
         parse_revenue("revenue").alias("revenue"),
         laptop.alias("laptop"),
@@ -81,7 +84,7 @@ def stock_bucket(status) -> F.Column:
 
 def clean_stock_lines(stock_extract: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
     """Typed, cleaned stock lines with categories, brand, status buckets and keep flag."""
-    lines = distinct_lines(stock_extract)
+    lines = distinct_lines(stock_extract).withColumn("_product", collapse_ws("product_name"))
     bucket = stock_bucket("inventory_status")
     qty = parse_quantity("quantity")
     typed = lines.select(
@@ -91,7 +94,7 @@ def clean_stock_lines(stock_extract: DataFrame, keyword: str = CATEGORY_KEYWORD)
         default_store_name(trim_ws("store_name")).alias("store_name"),
         strip_category_prefix(trim_ws("main_category")).alias("main_category"),
         strip_category_prefix(trim_ws("sub_category")).alias("sub_category"),
-        extract_brand(trim_ws("product_name")).alias("brand"),
+        extract_brand("_product", collapsed=True).alias("brand"),
         qty.alias("qty"),
         F.when(bucket == "new", qty).otherwise(0).cast("bigint").alias("new_units"),
         F.when(bucket == "error", qty).otherwise(0).cast("bigint").alias("error_units"),
