@@ -82,7 +82,7 @@ class Warehouse:
         for name in ("fact_sales", "fact_stock"):
             part = PARTITION_OF[name]
             df = read_table(spark, tables_dir, name)
-            df.repartition(part).write.mode("overwrite").partitionBy(part).parquet(wh.path(name))
+            df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(wh.path(name))
         log = read_table(spark, tables_dir, "upload_log").withColumn("load_run", F.lit("initial"))
         log.coalesce(1).write.mode("overwrite").partitionBy("load_run").parquet(wh.path("upload_log"))
         return wh
