@@ -69,9 +69,10 @@ def merge_facts(batch_req: DataFrame, current_named: DataFrame, key, measures):
     w = Window.partitionBy(*key)
     ranked = batch_req.withColumn("first_seq", F.min("seq").over(w)).withColumn("last_seq", F.max("seq").over(w))
     cur = current_named.select(*key, F.col("id").alias("current_id"))
+    # Both the facts and the log rows read this, so it is computed once.
     joined = ranked.join(cur, key, "left").withColumn(
         "inserted", F.col("current_id").isNull() & (F.col("seq") == F.col("first_seq"))
-    )
+    ).persist()
     counts = joined.groupBy("request_id").agg(
         F.count_if("inserted").alias("rows_inserted"),
         F.count_if(~F.col("inserted")).alias("rows_updated"),
@@ -80,7 +81,7 @@ def merge_facts(batch_req: DataFrame, current_named: DataFrame, key, measures):
     winners = joined.where(F.col("seq") == F.col("last_seq")).select(
         *key, *measures, "uploaded_by", "current_id", "request_id"
     )
-    return winners, counts
+    return winners, counts, joined
 
 
 def merge_stores(dim_store: DataFrame, batch_req: DataFrame, base_id: int) -> DataFrame:

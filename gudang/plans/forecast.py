@@ -130,6 +130,64 @@ def forecast_error(fact_sales: DataFrame, cutoff: dt.date, horizon: int = HORIZO
     return row.rmse, row.zero_rmse
 
 
+def forecast_accuracy(
+    fact_sales: DataFrame, dim_brand: DataFrame, cutoff: dt.date | None = None,
+    horizon: int = HORIZON_DAYS, weeks: int = WEEKS,
+) -> DataFrame:
+    """Per brand, held-out error of the forecast against the two simple rates it replaces.
+
+    Trains on history up to ``cutoff`` (default: ``horizon`` days before the
+    newest sales date) and scores the next ``horizon`` days per store and
+    brand (days without sales count as 0): RMSE of the forecast, of a zero
+    forecast, and of the month-to-date average daily rate the scorecard's
+    days of cover use.
+    """
+    if cutoff is None:
+        newest = fact_sales.agg(F.max("sale_date")).first()[0]
+        if newest is None:
+            schema = (
+                "brand string, cutoff date, pairs bigint, days bigint, rmse_forecast double, "
+                "rmse_zero double, rmse_month_average double"
+            )
+            return fact_sales.sparkSession.createDataFrame([], schema)
+        cutoff = newest - dt.timedelta(days=horizon)
+    fc = forecast_demand(fact_sales, cutoff, horizon, weeks)
+    month = fact_sales.where(F.col("sale_date").between(date_lit(cutoff.replace(day=1)), date_lit(cutoff)))
+    month_rate = month.groupBy("store_id", "brand_id").agg(
+        (F.sum("day_qty") / F.lit(cutoff.day)).alias("month_rate")
+    )
+    first, last = cutoff + dt.timedelta(days=1), cutoff + dt.timedelta(days=horizon)
+    actual = fact_sales.where(F.col("sale_date").between(date_lit(first), date_lit(last))).groupBy(
+        "store_id", "brand_id", F.col("sale_date").alias("forecast_date")
+    ).agg(F.sum("day_qty").alias("qty"))
+    scored = (
+        fc.join(actual, ["store_id", "brand_id", "forecast_date"], "left")
+        .join(month_rate, ["store_id", "brand_id"], "left")
+        .select(
+            "store_id", "brand_id", "forecast_qty",
+            F.coalesce("qty", F.lit(0)).cast("double").alias("qty"),
+            F.coalesce("month_rate", F.lit(0.0)).cast("double").alias("month_rate"),
+        )
+    )
+    per_brand = scored.groupBy("brand_id").agg(
+        F.count_distinct("store_id").alias("pairs"),
+        F.count(F.lit(1)).alias("days"),
+        F.sqrt(F.avg((F.col("forecast_qty") - F.col("qty")) ** 2)).alias("rmse_forecast"),
+        F.sqrt(F.avg(F.col("qty") ** 2)).alias("rmse_zero"),
+        F.sqrt(F.avg((F.col("month_rate") - F.col("qty")) ** 2)).alias("rmse_month_average"),
+    )
+    brands = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    return per_brand.join(brands, "brand_id").select(
+        "brand", date_lit(cutoff).alias("cutoff"), "pairs", "days", "rmse_forecast", "rmse_zero",
+        "rmse_month_average",
+    )
+
+
+def forecast_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return forecast_accuracy(t.fact_sales, t.dim_brand)
+
+
 def brand_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return forecast_with_cover(t.fact_sales, t.fact_stock, t.dim_store, t.dim_brand)

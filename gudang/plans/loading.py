@@ -40,7 +40,7 @@ from gudang.sources.tables import SCHEMAS, Tables, read_table
 PARTITION_OF = {"fact_sales": "sale_date", "fact_stock": "stock_date", "upload_log": "load_run"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path or path.startswith("file:"):
         return os.path.exists(path[5:] if path.startswith("file:") else path)
     try:
@@ -62,14 +62,14 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         path = self.path(name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], SCHEMAS[name])
         df = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return df.select(*[f.name for f in SCHEMAS[name].fields])
 
     def runs(self) -> DataFrame:
         path = self.path("_runs")
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], "request_id bigint, run_id string, state string")
         return self.spark.read.schema("request_id bigint, run_id string, state string").parquet(path)
 
@@ -129,13 +129,14 @@ def plan_run(
     ).unionByName(
         stock_req.select("seq", "id_store", "brand", "store_name", F.col("stock_date").alias("batch_date"))
     )
-    stores = MG.merge_stores(dim_store, both, _max_id(dim_store))
-    brands = MG.merge_brands(dim_brand, both, _max_id(dim_brand))
+    # Merged dimensions are small and read by every fact merge: computed once.
+    stores = MG.merge_stores(dim_store, both, _max_id(dim_store)).persist()
+    brands = MG.merge_brands(dim_brand, both, _max_id(dim_brand)).persist()
     store_ids = stores.select(F.col("id").alias("store_id"), F.col("id_store").alias("sid"))
     brand_ids = F.broadcast(brands.select(F.col("id").alias("brand_id"), "brand"))
 
     out = {"dim_store": stores, "dim_brand": brands}
-    counts = []
+    counts, cached = [], [sales_req, stock_req, stores, brands]
     for name, req, key, measures in (
         ("fact_sales", sales_req, MG.SALES_KEY, MG.SALES_MEASURES),
         ("fact_stock", stock_req, MG.STOCK_KEY, MG.STOCK_MEASURES),
@@ -148,8 +149,9 @@ def plan_run(
         # Only touched days are read: a static partition filter on the day column.
         current_touched = current.where(F.col(date_col).isin(touched)) if touched else current.limit(0)
         current_named = MG.with_natural_keys(current_touched, dim_store, dim_brand)
-        winners, c = MG.merge_facts(req, current_named, key, measures)
+        winners, c, joined = MG.merge_facts(req, current_named, key, measures)
         counts.append(c)
+        cached.append(joined)
         inserted = MG.next_ids_by_date(
             winners.where(F.col("current_id").isNull()).drop("current_id"), _max_id(current), date_col,
             [date_col, "id_store", "brand"],
@@ -190,7 +192,7 @@ def plan_run(
     )
     base = _max_id(wh.read("upload_log"))
     out["upload_log"] = MG.next_ids(log, base, ["seq"]).withColumn("uploaded_at", ts)
-    out["_cleanup"] = [sales_req, stock_req]
+    out["_cleanup"] = cached
     return out
 
 
@@ -434,10 +436,10 @@ def evolve_tables(wh: Warehouse) -> DataFrame:
     """
     spark = wh.spark
     for name in ("dim_store", "dim_brand"):
-        if not _exists(spark, wh.path(name)):
+        if not path_exists(spark, wh.path(name)):
             spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(wh.path(name))
     for name in ("fact_sales", "fact_stock", "upload_log"):
-        if not _exists(spark, wh.path(name)):
+        if not path_exists(spark, wh.path(name)):
             part = PARTITION_OF[name]
             empty = spark.createDataFrame([], SCHEMAS[name])
             if part not in empty.columns:

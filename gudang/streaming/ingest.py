@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gudang.functions.measures import REVENUE_SUM, zero_if_null
 from gudang.operators.merges import with_natural_keys
-from gudang.plans.loading import Warehouse, _exists, process_queue
+from gudang.plans.loading import Warehouse, path_exists, process_queue
 from gudang.plans.periods import FALLBACK_SNAPSHOT_DATE
 from gudang.sources.tables import SALES_EXTRACT, STOCK_EXTRACT
 
@@ -83,7 +83,7 @@ def ingest_stream(
     """
     max_files_per_trigger = max_files_per_trigger or FILES_PER_TRIGGER[upload_type]
     requests = first_requests(upload_requests, upload_type)
-    if live_totals_dir and upload_type == "sales" and not _exists(spark, live_totals_dir):
+    if live_totals_dir and upload_type == "sales" and not path_exists(spark, live_totals_dir):
         refresh_live_totals(wh, None, live_totals_dir)
     empty = {t: spark.createDataFrame([], SCHEMA_OF[t]) for t in SCHEMA_OF}
 

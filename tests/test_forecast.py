@@ -31,3 +31,27 @@ def test_profile_and_clipping_by_hand(spark):
     assert abs(fc[dt.date(2026, 3, 8)] - 4.0) < 1e-9
     assert fc[dt.date(2026, 3, 2)] == 0.0  # Monday: negative, clipped to 0
     assert fc[dt.date(2026, 3, 3)] == 0.0  # Tuesday: the brand never sells then
+
+
+def test_forecast_beats_month_average_rate_held_out(spark):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    acc = FC.forecast_accuracy(t.fact_sales, t.dim_brand)
+    sse = acc.agg(
+        F.sum(F.col("rmse_forecast") ** 2 * F.col("days")).alias("f"),
+        F.sum(F.col("rmse_zero") ** 2 * F.col("days")).alias("z"),
+        F.sum(F.col("rmse_month_average") ** 2 * F.col("days")).alias("m"),
+    ).first()
+    assert sse.f < sse.z and sse.f < sse.m
+    # The zero-forecast error is the root mean square of the actual quantities: check one brand by hand.
+    row = acc.orderBy("brand").first()
+    cutoff = row.cutoff
+    brand_id = t.dim_brand.where(F.col("brand") == row.brand).first().id
+    pairs = FC.forecast_demand(t.fact_sales, cutoff).where(F.col("brand_id") == brand_id).select("store_id").distinct()
+    held = t.fact_sales.where(
+        (F.col("brand_id") == brand_id)
+        & F.col("sale_date").between(cutoff + dt.timedelta(days=1), cutoff + dt.timedelta(days=14))
+    ).join(pairs, "store_id").groupBy("store_id", "sale_date").agg(F.sum("day_qty").alias("q")).collect()
+    expected = (sum(r.q ** 2 for r in held) / row.days) ** 0.5
+    assert abs(expected - row.rmse_zero) < 1e-9
