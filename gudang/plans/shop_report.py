@@ -4,8 +4,8 @@ The matrix is built in long form: one conditional aggregate over the month's
 ``fact_sales`` rows per (store id, brand id), named through the dimensions
 after aggregation, then totals by grouping sets over that small result.
 The dense grid (every selling store with every selling brand) expands each
-store row by the bounded list of selling brands; the wide pivot is a last,
-optional step with an explicit, ordered brand list.
+store row by the brand positions and joins the brands on position; the wide
+pivot is a last, optional step with an explicit, ordered brand list.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from gudang.functions.measures import REVENUE_SUM, round_half_up, sum_when, zero
 from gudang.plans.periods import REPORT_DATE, Windows, as_date
 from gudang.sources.tables import Tables
 
-# Brands a dense grid or a pivot may hold; beyond it use the long form.
+# Brand columns the wide pivot may hold; beyond it use the long form, which has no limit.
 MAX_MATRIX_BRANDS = 10_000
 
 
@@ -133,14 +133,6 @@ def shop_grand_total(fact_sales, dim_brand, d) -> DataFrame:
     return out
 
 
-def _selling_brand_ids(brand_order: DataFrame) -> list:
-    """The selling brands' ids, collected: bounded by the brand dimension."""
-    rows = brand_order.select("brand_id").collect()
-    if len(rows) > MAX_MATRIX_BRANDS:
-        raise ValueError(f"{len(rows)} brands exceed the matrix limit of {MAX_MATRIX_BRANDS}")
-    return [r.brand_id for r in rows]
-
-
 SHOP_COLUMNS = (
     "row_kind", "id_store", "store_name", "brand", "store_position", "brand_position",
     "day_revenue", "mtd_revenue",
@@ -176,14 +168,17 @@ def shop_report(fact_sales, dim_store, dim_brand, d) -> DataFrame:
         "brand_id", "brand", "brand_position", "day_revenue", "mtd_revenue"
     )
 
-    brand_ids = _selling_brand_ids(brand_pos)
+    # Dense grid: every selling store with every selling brand.  Each store row
+    # is expanded by the brand positions 1..n and joined to the brands on that
+    # position, so only the number of brands reaches the driver.
+    n_brands = brand_pos.count()
     grid = store_pos.select(
         "store_id", "id_store", "store_name", "store_position",
-        F.explode(F.array(*[F.lit(b).cast("bigint") for b in brand_ids] or [F.lit(None).cast("bigint")])).alias("brand_id"),
-    ).where(F.col("brand_id").isNotNull())
+        F.explode(F.sequence(F.lit(1), F.lit(max(n_brands, 1)))).alias("brand_position"),
+    ).where(F.lit(n_brands > 0))
     cells = (
-        grid.join(sums.select("store_id", "brand_id", "day_revenue", "mtd_revenue"), ["store_id", "brand_id"], "left")
-        .join(F.broadcast(brand_pos.select("brand_id", "brand", "brand_position")), "brand_id")
+        grid.join(brand_pos.select("brand_id", "brand", "brand_position"), "brand_position")
+        .join(sums.select("store_id", "brand_id", "day_revenue", "mtd_revenue"), ["store_id", "brand_id"], "left")
         .select(
             F.lit("cell").alias("row_kind"), "id_store", "store_name", "brand", "store_position",
             "brand_position",
@@ -243,7 +238,9 @@ def shop_matrix_wide(shop: DataFrame, rounded: bool = False) -> DataFrame:
         .orderBy("brand_position").collect()
     )
     if len(brand_rows) > MAX_MATRIX_BRANDS:
-        raise ValueError(f"{len(brand_rows)} brands exceed the matrix limit of {MAX_MATRIX_BRANDS}")
+        raise ValueError(
+            f"{len(brand_rows)} brand columns exceed the wide-matrix limit of {MAX_MATRIX_BRANDS}; use shop_report"
+        )
     positions = [r.brand_position for r in brand_rows]
     labels = matrix_labels([r.brand for r in brand_rows], positions)
     value = round_half_up if rounded else (lambda c: F.col(c))
