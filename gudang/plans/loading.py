@@ -137,10 +137,14 @@ def plan_run(
 
     out = {"dim_store": stores, "dim_brand": brands}
     counts, cached = [], [sales_req, stock_req, stores, brands]
+    # Fact tables of upload types the run does not contain are left untouched.
+    kinds = {r.upload_type for r in requests.where("ok").select("upload_type").distinct().collect()}
     for name, req, key, measures in (
         ("fact_sales", sales_req, MG.SALES_KEY, MG.SALES_MEASURES),
         ("fact_stock", stock_req, MG.STOCK_KEY, MG.STOCK_MEASURES),
     ):
+        if name.split("_")[1] not in kinds:
+            continue
         date_col = key[0]
         touched = _collect_dates(req, date_col)
         current = wh.read(name)
@@ -174,9 +178,17 @@ def plan_run(
     snap = snapshot_dates(all_requests, stock_extract, fallback).select(
         F.col("file_name"), F.col("snapshot_date")
     )
-    all_counts = counts[0].unionByName(counts[1])
+    log = requests
+    if counts:
+        all_counts = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
+        log = log.join(all_counts, "request_id", "left")
+    else:
+        log = log.select(
+            "*", F.lit(None).cast("bigint").alias("rows_inserted"), F.lit(None).cast("bigint").alias("rows_updated"),
+            F.lit(None).cast("date").alias("newest_date"),
+        )
     log = (
-        requests.join(all_counts, "request_id", "left")
+        log
         .join(snap, "file_name", "left")
         .select(
             "request_id", "seq", "upload_type", "file_name", "uploaded_by",
@@ -203,7 +215,8 @@ def _run_id(request_ids: list) -> str:
 def _stage(wh: Warehouse, run_id: str, plan: dict, request_ids: list) -> None:
     stage = wh.path(f"_staging/{run_id}")
     for name in ("dim_store", "dim_brand", "fact_sales", "fact_stock", "upload_log"):
-        plan[name].write.mode("overwrite").parquet(os.path.join(stage, name))
+        if name in plan:
+            plan[name].write.mode("overwrite").parquet(os.path.join(stage, name))
     for df in plan.get("_cleanup", []):
         df.unpersist()
     _mark(wh, run_id, request_ids, "staged")
@@ -227,6 +240,8 @@ def _publish(wh: Warehouse, run_id: str) -> None:
     for name in ("dim_store", "dim_brand"):
         staged(name).select(*[f.name for f in SCHEMAS[name].fields]).write.mode("overwrite").parquet(wh.path(name))
     for name in ("fact_sales", "fact_stock"):
+        if not path_exists(spark, os.path.join(stage, name)):
+            continue
         part = PARTITION_OF[name]
         rows = staged(name).select(*[f.name for f in SCHEMAS[name].fields])
         (
@@ -331,7 +346,11 @@ def run_outcomes(wh: Warehouse, run_ids: list) -> DataFrame:
 
 
 def staged_table(wh: Warehouse, run_ids: list, name: str) -> DataFrame:
-    frames = [wh.spark.read.parquet(wh.path(f"_staging/{r}/{name}")) for r in run_ids]
+    """A table as the given runs staged it (runs that did not change it are skipped)."""
+    paths = [wh.path(f"_staging/{r}/{name}") for r in run_ids]
+    frames = [wh.spark.read.parquet(p) for p in paths if path_exists(wh.spark, p)]
+    if not frames:
+        return wh.spark.createDataFrame([], SCHEMAS[name]).withColumn("action", F.lit(None).cast("string"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
