@@ -33,14 +33,31 @@ ERROR_NEW_STATUSES = ("5-Error (New)",)
 DEMO_STATUSES = ("3-Show", "7-Show (Sample)")
 
 
-def distinct_lines(extract: DataFrame) -> DataFrame:
-    """One row per (source_file, source_row): copies of a landed file count once."""
+def distinct_lines(extract: DataFrame, columns=None) -> DataFrame:
+    """One row per (source_file, source_row): copies of a landed file count once.
+
+    With ``columns`` only those columns (plus the line key) are carried
+    through the de-duplication shuffle.  (A ``distinct`` over all carried
+    columns gives the same rows, since copies are equal, but measured slower
+    than keying on the two line columns.)
+    """
+    if columns is not None:
+        extract = extract.select("source_file", "source_row", *columns)
     return extract.dropDuplicates(["source_file", "source_row"])
 
 
+SALES_LINE_COLUMNS = (
+    "date_text", "id_store", "store_name", "main_category", "sub_category", "brand_name", "quantity",
+    "revenue", "product_code",
+)
+STOCK_LINE_COLUMNS = (
+    "id_store", "store_name", "main_category", "sub_category", "product_name", "inventory_status", "quantity",
+)
+
+
 def clean_sales_lines(sales_extract: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
     """Typed, cleaned sales lines with the category and key checks as flags."""
-    lines = distinct_lines(sales_extract)
+    lines = distinct_lines(sales_extract, SALES_LINE_COLUMNS)
     laptop = contains_keyword(trim_ws("main_category"), keyword) & contains_keyword(
         trim_ws("sub_category"), keyword
     )
@@ -84,7 +101,7 @@ def stock_bucket(status) -> F.Column:
 
 def clean_stock_lines(stock_extract: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
     """Typed, cleaned stock lines with categories, brand, status buckets and keep flag."""
-    lines = distinct_lines(stock_extract).withColumn("_product", collapse_ws("product_name"))
+    lines = distinct_lines(stock_extract, STOCK_LINE_COLUMNS).withColumn("_product", collapse_ws("product_name"))
     bucket = stock_bucket("inventory_status")
     qty = parse_quantity("quantity")
     typed = lines.select(

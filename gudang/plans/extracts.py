@@ -29,7 +29,7 @@ LATE_AFTER_DAYS = 31
 
 def normalize_brand_profile(sales_extract: DataFrame) -> DataFrame:
     """Every raw brand spelling (null included) with its canonical brand and line count."""
-    lines = C.distinct_lines(sales_extract)
+    lines = C.distinct_lines(sales_extract, ["brand_name"])
     return lines.groupBy(F.col("brand_name").alias("raw_brand")).agg(F.count(F.lit(1)).alias("lines")).select(
         "raw_brand", normalize_brand("raw_brand").alias("brand"), "lines"
     )
@@ -37,7 +37,7 @@ def normalize_brand_profile(sales_extract: DataFrame) -> DataFrame:
 
 def extract_brand_profile(stock_extract: DataFrame) -> DataFrame:
     """Every distinct stock product name with the brand the stock loader reads from it."""
-    lines = C.distinct_lines(stock_extract)
+    lines = C.distinct_lines(stock_extract, ["product_name"])
     return lines.groupBy("product_name").agg(F.count(F.lit(1)).alias("lines")).select(
         "product_name", extract_brand("product_name").alias("brand"), "lines"
     )
@@ -54,7 +54,7 @@ def category_labels(stock_extract: DataFrame) -> DataFrame:
 
 def stock_status_buckets(stock_extract: DataFrame) -> DataFrame:
     """How each raw stock status routes units, with the lines and units involved."""
-    lines = C.distinct_lines(stock_extract)
+    lines = C.distinct_lines(stock_extract, ["inventory_status", "quantity"])
     return (
         lines.groupBy(F.col("inventory_status").alias("raw_status"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(parse_quantity("quantity")).alias("units"))
