@@ -93,8 +93,14 @@ def _collect_dates(df: DataFrame, col: str) -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def _max_id(df: DataFrame) -> int:
-    return df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+def _max_ids(tables: dict) -> dict:
+    """Largest stored id of each table (0 when empty), read in one job."""
+    parts = [df.select(F.lit(name).alias("t"), F.col("id")) for name, df in tables.items()]
+    ids = parts[0]
+    for p in parts[1:]:
+        ids = ids.unionByName(p)
+    got = {r.t: r.m for r in ids.groupBy("t").agg(F.max("id").alias("m")).collect()}
+    return {name: got.get(name) or 0 for name in tables}
 
 
 def plan_run(
@@ -111,6 +117,9 @@ def plan_run(
     ``requests`` carries ``seq`` (queue order), ``ok`` and ``missing``.
     """
     dim_store, dim_brand = wh.read("dim_store"), wh.read("dim_brand")
+    facts = {"fact_sales": wh.read("fact_sales"), "fact_stock": wh.read("fact_stock")}
+    log_table = wh.read("upload_log")
+    max_ids = _max_ids({"dim_store": dim_store, "dim_brand": dim_brand, "upload_log": log_table, **facts})
     ts = F.lit(loaded_at).cast("timestamp")
 
     sales_files = requests.where("upload_type = 'sales' AND ok").select(F.col("file_name").alias("source_file"))
@@ -130,8 +139,8 @@ def plan_run(
         stock_req.select("seq", "id_store", "brand", "store_name", F.col("stock_date").alias("batch_date"))
     )
     # Merged dimensions are small and read by every fact merge: computed once.
-    stores = MG.merge_stores(dim_store, both, _max_id(dim_store)).persist()
-    brands = MG.merge_brands(dim_brand, both, _max_id(dim_brand)).persist()
+    stores = MG.merge_stores(dim_store, both, max_ids["dim_store"]).persist()
+    brands = MG.merge_brands(dim_brand, both, max_ids["dim_brand"]).persist()
     store_ids = stores.select(F.col("id").alias("store_id"), F.col("id_store").alias("sid"))
     brand_ids = F.broadcast(brands.select(F.col("id").alias("brand_id"), "brand"))
 
@@ -147,7 +156,7 @@ def plan_run(
             continue
         date_col = key[0]
         touched = _collect_dates(req, date_col)
-        current = wh.read(name)
+        current = facts[name]
         if name == "fact_stock":
             current = current.withColumn("error_new_units", F.coalesce("error_new_units", F.lit(0)).cast("bigint"))
         # Only touched days are read: a static partition filter on the day column.
@@ -157,7 +166,7 @@ def plan_run(
         counts.append(c)
         cached.append(joined)
         inserted = MG.next_ids_by_date(
-            winners.where(F.col("current_id").isNull()).drop("current_id"), _max_id(current), date_col,
+            winners.where(F.col("current_id").isNull()).drop("current_id"), max_ids[name], date_col,
             [date_col, "id_store", "brand"],
         ).withColumn("action", F.lit("inserted"))
         updated = winners.where(F.col("current_id").isNotNull()).withColumnRenamed("current_id", "id").withColumn(
@@ -202,8 +211,7 @@ def plan_run(
             ),
         )
     )
-    base = _max_id(wh.read("upload_log"))
-    out["upload_log"] = MG.next_ids(log, base, ["seq"]).withColumn("uploaded_at", ts)
+    out["upload_log"] = MG.next_ids(log, max_ids["upload_log"], ["seq"]).withColumn("uploaded_at", ts)
     out["_cleanup"] = cached
     return out
 
