@@ -42,7 +42,7 @@ def text_names(documents: DataFrame, text: str = "text") -> DataFrame:
     lowered = documents.select("doc_id", lower_ascii(F.col(text)).alias("text"))
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
     cut = lowered.select("doc_id", F.unhex(F.sha2("text", 256)).alias("text_sha256"), F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(blocks).alias("blocks"))
-    parts = cut.select("doc_id", "text_sha256", F.size("blocks").alias("parts"), F.posexplode("blocks").alias("place", "block"))
+    parts = cut.select("doc_id", "text_sha256", F.size("blocks").alias("parts"), F.posexplode_outer("blocks").alias("place", "block"))
     named = _name(parts, ["block"])
     found, level = [], 0
     while True:
