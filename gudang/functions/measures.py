@@ -57,6 +57,6 @@ def rupiah_label(c) -> Column:
 
 
 def format_percent(c) -> Column:
-    """A fraction as a percentage with two decimals and a decimal comma (0.25 -> 25,00%)."""
-    text = F.translate(F.format_number(_col(c) * 100, 2), ",.", ".,")
+    """A fraction as a percentage with two decimals and a decimal comma (12.345 -> 1234,50%)."""
+    text = F.translate(F.format_number(_col(c) * 100, 2), ".,", ",")
     return F.coalesce(F.concat(text, F.lit("%")), F.lit(""))

@@ -17,8 +17,12 @@ NULL_TOKENS = ("NA", "N/A", "NULL", "nan")
 
 
 def parse_number(c) -> Column:
-    """Trimmed text as an exact decimal; unparseable text is null."""
-    return trim_ws(c).try_cast(_NUMBER)
+    """Trimmed text as a decimal of ten places; unparseable text is null.
+
+    Of longer fractions the last place only says whether anything but zeros
+    follows, so that later rounding happens once and to the right side.
+    """
+    return F.regexp_replace(trim_ws(c), r"(\.[0-9]{9})[0-9]*[1-9][0-9]*$", "$11").try_cast(_NUMBER)
 
 
 def parse_sale_date(c) -> Column:
