@@ -35,21 +35,11 @@ from gudang.operators import merges as MG
 from gudang.operators.requests import ordered_requests, snapshot_dates
 from gudang.plans.periods import FALLBACK_SNAPSHOT_DATE
 from gudang.session import work_folder
-from gudang.sources.tables import SCHEMAS, Tables, read_table
+from gudang.sources.tables import SCHEMAS, Tables, path_exists, read_table
 
 PARTITION_OF = {"fact_sales": "sale_date", "fact_stock": "stock_date", "upload_log": "load_run"}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path[5:] if path.startswith("file:") else path)
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 class Warehouse:
     """A warehouse folder: typed reads of its tables and the load-run records."""
 
@@ -368,21 +358,11 @@ def staged_table(wh: Warehouse, run_ids: list, name: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Jobs: load the queue of a folder of tables into a new warehouse.
 
-_LOADED: dict = {}
-
-
 def load_folder(spark: SparkSession, tables_dir: str, upload_types=("sales", "stock")):
-    """Copy the folder's warehouse tables to a new warehouse and load its queue.
-
-    One load per session, folder and upload types; later calls reuse it.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), tuple(upload_types))
-    if key in _LOADED:
-        return _LOADED[key]
+    """Copy the folder's warehouse tables to a new warehouse and load its queue."""
     t = Tables(spark, tables_dir)
     wh = Warehouse.create_from(spark, tables_dir, work_folder(spark, "warehouse"))
     run_ids = process_queue(spark, wh, t.upload_requests, t.sales_extract, t.stock_extract, upload_types=upload_types)
-    _LOADED[key] = (wh, run_ids)
     return wh, run_ids
 
 

@@ -72,12 +72,20 @@ SCHEMAS = {
 WAREHOUSE_TABLES = ("dim_store", "dim_brand", "fact_sales", "fact_stock", "upload_log")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of a table: ``<dir>/<name>.parquet`` file, else ``<dir>/<name>`` folder."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system its address names.
+
+    Any other answer than yes or no, such as missing rights or a lost
+    connection, raises: a table that can't be reached is not an empty table.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location of a table: ``<dir>/<name>.parquet``, else the ``<dir>/<name>`` folder."""
     single = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.exists(single) or "://" in tables_dir:
-        return single
-    return os.path.join(tables_dir, name)
+    return single if path_exists(spark, single) else os.path.join(tables_dir, name)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -86,8 +94,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table by name with its declared schema; absent tables read empty."""
-    path = table_path(tables_dir, name)
-    if "://" not in path and not os.path.exists(path):
+    path = table_path(spark, tables_dir, name)
+    if not path_exists(spark, path):
         return empty_table(spark, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 

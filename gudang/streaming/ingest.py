@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gudang.functions.measures import REVENUE_SUM, zero_if_null
 from gudang.operators.merges import with_natural_keys
-from gudang.plans.loading import Warehouse, path_exists, process_queue
+from gudang.plans.loading import Warehouse, process_queue
+from gudang.sources.tables import path_exists
 from gudang.plans.periods import FALLBACK_SNAPSHOT_DATE
 from gudang.sources.tables import SALES_EXTRACT, STOCK_EXTRACT
 

@@ -7,6 +7,8 @@ import zipfile
 
 import pytest
 
+from gudang.sources import extract_files
+from gudang.sources.tables import read_table
 from gudang.operators.requests import SALES_COLUMNS, STOCK_COLUMNS
 from gudang.sources.extract_files import scan_csv_folder, scan_extract_folder, scan_workbook_folder
 
@@ -94,3 +96,19 @@ def test_broken_workbook_is_named(spark):
         f.write(b"not a zip")
     with pytest.raises(Exception, match="broken.xlsx"):
         scan_workbook_folder(spark, folder, STOCK_COLUMNS).collect()
+
+
+def test_wide_csv_keeps_all_columns(spark, tmp_path):
+    names = [f"x{i}" for i in range(299)] + ["BRAND"]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(["1"] * 299 + ["asus"]) + "\n")
+    row = extract_files.scan_csv_folder(spark, str(tmp_path), {"BRAND": "brand"}).first()
+    assert (row.source_row, row.brand) == (1, "asus")
+
+
+def test_unreachable_table_is_not_empty(spark):
+    with pytest.raises(Exception, match="nowhere"):
+        read_table(spark, "nowhere://host/tables", "dim_store")
+
+
+def test_file_addresses_and_paths_read_alike(spark, sf0001):
+    assert read_table(spark, f"file:{sf0001}", "dim_store").count() == read_table(spark, sf0001, "dim_store").count() > 0
