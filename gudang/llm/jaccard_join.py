@@ -125,17 +125,18 @@ def signature_rows(documents: DataFrame, text: Column, width: int, percent: int)
     def sign(batches):
         seen = set()
         for batch in batches:
-            marks, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            marks, ids, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for key, s in shingle_sets(batch.column(0), batch.column(1), width):
                 whole = (len(s), int(shingles.mix(s ^ np.uint64(1)).sum(dtype=np.uint64)), int(s[0]) if len(s) else 0)
                 if whole not in seen:
                     seen.add(whole)
                     marks.append(shingles.signatures(s, percent))
                     ids.append(np.full(len(marks[-1]), key, np.int64))
-            yield pa.record_batch([pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.concatenate(ids))], ["mark", "doc_id"])
+                    sizes.append(np.full(len(marks[-1]), len(s), np.int64))
+            yield pa.record_batch([pa.array(np.concatenate(marks).view(np.int64)), *[pa.array(np.concatenate(c)) for c in (ids, sizes)]], ["mark", "doc_id", "size"])
 
     hashed = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), word_hashes(lower_ascii(text)).alias("words"))
-    return hashed.mapInArrow(sign, "mark long, doc_id long")
+    return hashed.mapInArrow(sign, "mark long, doc_id long, size long")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -190,9 +191,9 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     same = Window.partitionBy("mark")
     shared = written(
         signature_rows(documents, F.col(text), width, percent)
-        .select("mark", "doc_id", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
+        .select("mark", "doc_id", "size", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
         .where("first != last")
-        .select("mark", "doc_id", "first"),
+        .select("mark", "doc_id", "size", "first"),
         "shared",
     )
     texts = written(
@@ -202,11 +203,13 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     to_first = shared.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = written(similar_pairs(to_first, texts, width, percent), "links")
 
-    grouped = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("mark", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    grouped = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("mark", "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
     apart = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("mark")
     open_marks = written(grouped.join(apart, "mark"), "open")
     x, y = open_marks.alias("x"), open_marks.alias("y")
-    across = x.join(y, (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group"))).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    # Sets whose sizes are too far apart can't be similar.
+    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    across = x.join(y, (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     more = similar_pairs(across.distinct().join(to_first, ["a", "b"], "left_anti"), texts, width, percent)
 
     keys = sets.where("set_key is not null and doc_id is not null").select("doc_id", "set_key").distinct()
