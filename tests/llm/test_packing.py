@@ -11,7 +11,7 @@ from gudang.session import work_folder
 from tests.conftest import data_dir
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-ODD = [None, "", " \n ", "a<|endoftext|>b  c d　e", "Σ ΟΔΟΣ Áb ́x \x85y\x1cz", "word " * 9000]
+ODD = [None, "", " \n ", "a<|endoftext|>b  c d　e", "Σ ΟΔΟΣ Áb ́x \x85y\x1cz", "word " * 9000, "a ~ b~c ~~ d", "They're. A.'s b,'ll é.b q.́ (d) ok!?", "<|ENDOFTEXT|> a.<|endoftext|>.b"]
 
 
 def test_batches_encode_like_whole_texts(spark):
@@ -26,11 +26,11 @@ def test_batches_encode_like_whole_texts(spark):
 def test_pieces_and_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 60)
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text")
-    docs = docs.union(spark.createDataFrame([(10**6 + i, t) for i, t in enumerate([*ODD, "twice"])] + [(10**6 + 6, "twice")], "doc_id long, text string"))
+    docs = docs.union(spark.createDataFrame([(10**6 + i, t) for i, t in enumerate([*ODD, "twice"])] + [(10**6 + len(ODD), "twice")], "doc_id long, text string"))
     rows = packing.pack(packing.token_pieces(docs, MODEL)).collect()
     whole, texts = Tokenizer.from_file(MODEL), {r.doc_id: r.text for r in docs.collect()}
     ids = {k: whole.encode(t or "", add_special_tokens=False).ids + [1] for k, t in texts.items()}
-    assert sum(r.length for r in rows) == sum(map(len, ids.values())) + len(ids[10**6 + 6])
+    assert sum(r.length for r in rows) == sum(map(len, ids.values())) + len(ids[10**6 + len(ODD)])
     sequences = defaultdict(list)
     for r in rows:
         part = np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4")
