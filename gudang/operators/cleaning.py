@@ -57,7 +57,11 @@ STOCK_LINE_COLUMNS = (
 
 def clean_sales_lines(sales_extract: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
     """Typed, cleaned sales lines with the category and key checks as flags."""
-    lines = distinct_lines(sales_extract, SALES_LINE_COLUMNS)
+    return typed_sales_lines(distinct_lines(sales_extract, SALES_LINE_COLUMNS), keyword)
+
+
+def typed_sales_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
+    """The same for lines that may hold copies; copies stay equal."""
     laptop = contains_keyword(trim_ws("main_category"), keyword) & contains_keyword(
         trim_ws("sub_category"), keyword
     )
@@ -101,7 +105,12 @@ def stock_bucket(status) -> F.Column:
 
 def clean_stock_lines(stock_extract: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
     """Typed, cleaned stock lines with categories, brand, status buckets and keep flag."""
-    lines = distinct_lines(stock_extract, STOCK_LINE_COLUMNS).withColumn("_product", collapse_ws("product_name"))
+    return typed_stock_lines(distinct_lines(stock_extract, STOCK_LINE_COLUMNS), keyword)
+
+
+def typed_stock_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
+    """The same for lines that may hold copies; copies stay equal."""
+    lines = lines.withColumn("_product", collapse_ws("product_name"))
     bucket = stock_bucket("inventory_status")
     qty = parse_quantity("quantity")
     typed = lines.select(
@@ -128,7 +137,8 @@ def kept_sales_lines(sales_extract: DataFrame, upload_requests: DataFrame | None
 
     Without ``upload_requests`` no file is dropped for its header.
     """
-    lines = clean_sales_lines(sales_extract).where("kept")
+    # Only lines that stay are shuffled to remove their copies.
+    lines = distinct_lines(typed_sales_lines(sales_extract).where("kept"))
     if upload_requests is None:
         return lines
     return drop_invalid_files(lines, upload_requests, "sales")
@@ -159,7 +169,7 @@ def prepare_stock_batch(
     Lines with an unlisted status add 0 to every bucket but still form their
     group, so the brand still appears.
     """
-    kept = clean_stock_lines(stock_extract).where("kept")
+    kept = distinct_lines(typed_stock_lines(stock_extract).where("kept"))
     if check_headers:
         kept = drop_invalid_files(kept, upload_requests, "stock")
     dates = snapshot_dates(upload_requests, stock_extract, fallback).select(

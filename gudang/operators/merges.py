@@ -17,6 +17,8 @@ SALES_KEY = ("sale_date", "id_store", "brand")
 STOCK_KEY = ("stock_date", "id_store", "brand")
 SALES_MEASURES = ("day_qty", "day_revenue")
 STOCK_MEASURES = ("new_stock", "error_new_units", "demo_units", "stock_volume")
+# Parts in which the new facts of one date are numbered.
+ID_BUCKETS = 64
 
 
 def request_batches(batch: DataFrame, requests: DataFrame, upload_type: str) -> DataFrame:
@@ -30,7 +32,7 @@ def request_batches(batch: DataFrame, requests: DataFrame, upload_type: str) ->
 def with_natural_keys(fact: DataFrame, dim_store: DataFrame, dim_brand: DataFrame) -> DataFrame:
     """Stored facts with id_store and brand; rows with a missing dimension row drop out."""
     stores = dim_store.select(F.col("id").alias("store_id"), "id_store")
-    brands = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    brands = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     return fact.join(stores, "store_id").join(brands, "brand_id")
 
 
@@ -43,17 +45,20 @@ def next_ids(df: DataFrame, base: int, order_cols, id_col: str = "id") -> DataFr
 def next_ids_by_date(df: DataFrame, base: int, date_col: str, order_cols, id_col: str = "id") -> DataFrame:
     """New unique ids for inserted facts without a single-task window.
 
-    Rows are numbered within their date; each date gets an offset from a
-    running total over the per-date counts (one row per date).
+    Rows are numbered within their date and a bucket of their key, as one
+    snapshot date can hold a whole batch.  Each bucket gets an offset from a
+    running total over the counts (``ID_BUCKETS`` rows per date).
     """
-    counts = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("n"))
+    part = [date_col, "_bucket"]
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(ID_BUCKETS)))
+    counts = dealt.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.withColumn(
-        "offset", F.sum("n").over(Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1))
-    ).select(date_col, F.coalesce("offset", F.lit(0)).alias("offset"))
-    numbered = df.withColumn("rn", F.row_number().over(Window.partitionBy(date_col).orderBy(*order_cols)))
-    return numbered.join(F.broadcast(offsets), date_col).withColumn(
+        "offset", F.sum("n").over(Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*part, F.coalesce("offset", F.lit(0)).alias("offset"))
+    numbered = dealt.withColumn("rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order_cols)))
+    return numbered.join(offsets, part).withColumn(
         id_col, (F.lit(base) + F.col("offset") + F.col("rn")).cast("bigint")
-    ).drop("offset", "rn")
+    ).drop("offset", "rn", "_bucket")
 
 
 def merge_facts(batch_req: DataFrame, current_named: DataFrame, key, measures):

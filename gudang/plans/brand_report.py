@@ -65,7 +65,7 @@ def stock_by_brand_id(fact_stock: DataFrame, k: dt.date) -> DataFrame:
 
 def _name_brands(by_id: DataFrame, dim_brand: DataFrame) -> DataFrame:
     # dim_brand is bounded (the set of brands does not grow with the data).
-    names = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    names = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     return by_id.join(names, "brand_id")
 
 

@@ -69,6 +69,7 @@ def publish_reports(
 
     Files go to ``<out_dir>/brand_report/<D>`` and ``<out_dir>/shop_report/<D>``
     as CSV with the display labels; a later run for the same date overwrites them.
+    Files of a report, read by name, hold its rows in position order.
     With ``require_snapshot`` a missing snapshot fails before anything is written.
     """
     d, k = as_date(d), as_date(k)
@@ -76,14 +77,14 @@ def publish_reports(
         raise SnapshotMissing(f"no stock snapshot on {k.isoformat()}")
     report = BR.brand_report(fact_sales, fact_stock, dim_brand, d, k)
     published = published_brand_report(report)
-    labelled(published).coalesce(1).write.mode("overwrite").option("header", True).csv(
+    labelled(published).write.mode("overwrite").option("header", True).csv(
         os.path.join(out_dir, "brand_report", d.isoformat())
     )
     shop = SR.shop_report(fact_sales, dim_store, dim_brand, d)
     wide = SR.shop_matrix_wide(shop, rounded=True).orderBy("is_total", "store_position")
-    wide.drop("is_total", "store_position", "id_store").withColumnRenamed("store_name", "STORE NAME").coalesce(
-        1
-    ).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "shop_report", d.isoformat()))
+    wide.drop("is_total", "store_position", "id_store").withColumnRenamed("store_name", "STORE NAME").write.mode(
+        "overwrite"
+    ).option("header", True).csv(os.path.join(out_dir, "shop_report", d.isoformat()))
     return published
 
 
@@ -219,6 +220,11 @@ def _published(spark, tables_dir, d, k):
     return published_brand_report(BR.brand_report(t.fact_sales, t.fact_stock, t.dim_brand, d, k))
 
 
+def format_report_job(spark: SparkSession, tables_dir: str, report_date=REPORT_DATE, snapshot_date=SNAPSHOT_DATE):
+    """The published brand report as display text."""
+    return format_report(_published(spark, tables_dir, report_date, snapshot_date))
+
+
 def kpi_summary_job(spark: SparkSession, tables_dir: str, report_date=REPORT_DATE, snapshot_date=SNAPSHOT_DATE):
     return kpi_summary(_published(spark, tables_dir, report_date, snapshot_date))
 

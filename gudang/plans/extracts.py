@@ -84,7 +84,7 @@ def latest_store_name(sales_extract: DataFrame, upload_requests: DataFrame) -> D
 def resolve_surrogate_keys(batch: DataFrame, dim_store: DataFrame, dim_brand: DataFrame) -> DataFrame:
     """Attach stored ids to batch rows; unknown stores and brands keep null ids."""
     stores = dim_store.select(F.col("id_store").alias("sid"), F.col("id").alias("store_id"))
-    brands = F.broadcast(dim_brand.select(F.col("brand").alias("b"), F.col("id").alias("brand_id")))
+    brands = dim_brand.select(F.col("brand").alias("b"), F.col("id").alias("brand_id"))
     return (
         batch.join(stores, batch["id_store"].cast("bigint") == stores["sid"], "left")
         .join(brands, batch["brand"] == brands["b"], "left")
@@ -161,8 +161,8 @@ def conflicting_resends(sales_extract: DataFrame, upload_requests: DataFrame) ->
     order = last_request_of_file(upload_requests, "sales")
     ranked = batch.join(order, "source_file", "left")
     keyed = ranked.groupBy("sale_date", "id_store", "brand").agg(
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct("day_qty", "day_revenue").alias("distinct_values"),
+        F.count(F.lit(1)).alias("files"),  # a batch has one row for each file and key
+        F.size(F.collect_set(F.struct("day_qty", "day_revenue"))).cast("bigint").alias("distinct_values"),
         F.max_by(F.struct("source_file", "day_qty", "day_revenue"), F.struct("file_order", "source_file")).alias("w"),
     )
     return keyed.where("files >= 2").select(

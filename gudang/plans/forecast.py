@@ -52,11 +52,19 @@ def weekday_profile(fact_sales: DataFrame, cutoff: dt.date, weeks: int = WEEKS)
 
 
 def forecast_demand(
-    fact_sales: DataFrame, cutoff: dt.date, horizon: int = HORIZON_DAYS, weeks: int = WEEKS
+    fact_sales: DataFrame, cutoff: dt.date, horizon: int = HORIZON_DAYS, weeks: int = WEEKS,
+    stocked: DataFrame | None = None,
 ) -> DataFrame:
-    """Forecast quantity per (store_id, brand_id, forecast_date) for the days after ``cutoff``."""
+    """Forecast quantity per (store_id, brand_id, forecast_date) for the days after ``cutoff``.
+
+    Covers every pair that ever sold up to ``cutoff`` and those of
+    ``stocked``; without a sale in the last ``weeks`` the forecast is 0.
+    """
     profile = weekday_profile(fact_sales, cutoff, weeks)
-    pairs = profile.select("store_id", "brand_id").distinct()
+    pairs = fact_sales.where(F.col("sale_date") <= date_lit(cutoff)).select("store_id", "brand_id")
+    if stocked is not None:
+        pairs = pairs.unionByName(stocked.select("store_id", "brand_id"))
+    pairs = pairs.distinct()
     first, last = cutoff + dt.timedelta(days=1), cutoff + dt.timedelta(days=horizon)
     days = pairs.select(
         "store_id", "brand_id", F.explode(F.sequence(date_lit(first), date_lit(last))).alias("forecast_date")
@@ -85,7 +93,6 @@ def forecast_with_cover(
             "stock_volume bigint, cover_days double"
         )
         return fact_sales.sparkSession.createDataFrame([], schema)
-    fc = forecast_demand(fact_sales, cutoff, horizon, weeks)
     snap = fact_stock.where(F.col("stock_date") <= date_lit(cutoff)).agg(F.max("stock_date")).first()[0]
     stock = (
         fact_stock.where(F.col("stock_date") == date_lit(snap)).groupBy("store_id", "brand_id").agg(
@@ -94,6 +101,7 @@ def forecast_with_cover(
         if snap is not None
         else fact_stock.limit(0).select("store_id", "brand_id", "stock_volume")
     )
+    fc = forecast_demand(fact_sales, cutoff, horizon, weeks, stock)
     rate = fc.groupBy("store_id", "brand_id").agg((F.sum("forecast_qty") / F.lit(horizon)).alias("rate"))
     cover = rate.join(stock, ["store_id", "brand_id"], "left").select(
         "store_id", "brand_id",
@@ -101,7 +109,7 @@ def forecast_with_cover(
         F.when(F.col("rate") > 0, F.coalesce("stock_volume", F.lit(0)) / F.col("rate")).alias("cover_days"),
     )
     stores = dim_store.select(F.col("id").alias("store_id"), "id_store")
-    brands = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    brands = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     return (
         fc.join(cover, ["store_id", "brand_id"])
         .join(stores, "store_id")
@@ -113,15 +121,15 @@ def forecast_with_cover(
 def forecast_error(fact_sales: DataFrame, cutoff: dt.date, horizon: int = HORIZON_DAYS, weeks: int = WEEKS):
     """Held-out check: RMSE of the forecast and of a zero forecast over the ``horizon`` days after ``cutoff``.
 
-    Pairs are those the model forecasts; days without sales count as 0.
+    Days without sales count as 0, and so does the forecast of a pair that never sold before.
     """
     fc = forecast_demand(fact_sales, cutoff, horizon, weeks)
     last = cutoff + dt.timedelta(days=horizon)
     actual = fact_sales.where(
         F.col("sale_date").between(date_lit(cutoff + dt.timedelta(days=1)), date_lit(last))
     ).groupBy("store_id", "brand_id", F.col("sale_date").alias("forecast_date")).agg(F.sum("day_qty").alias("qty"))
-    scored = fc.join(actual, ["store_id", "brand_id", "forecast_date"], "left").withColumn(
-        "qty", F.coalesce("qty", F.lit(0)).cast("double")
+    scored = fc.join(actual, ["store_id", "brand_id", "forecast_date"], "full_outer").select(
+        F.coalesce("forecast_qty", F.lit(0.0)).alias("forecast_qty"), F.coalesce("qty", F.lit(0)).cast("double").alias("qty")
     )
     row = scored.agg(
         F.sqrt(F.avg((F.col("forecast_qty") - F.col("qty")) ** 2)).alias("rmse"),
@@ -161,10 +169,10 @@ def forecast_accuracy(
         "store_id", "brand_id", F.col("sale_date").alias("forecast_date")
     ).agg(F.sum("day_qty").alias("qty"))
     scored = (
-        fc.join(actual, ["store_id", "brand_id", "forecast_date"], "left")
+        fc.join(actual, ["store_id", "brand_id", "forecast_date"], "full_outer")
         .join(month_rate, ["store_id", "brand_id"], "left")
         .select(
-            "store_id", "brand_id", "forecast_qty",
+            "store_id", "brand_id", F.coalesce("forecast_qty", F.lit(0.0)).alias("forecast_qty"),
             F.coalesce("qty", F.lit(0)).cast("double").alias("qty"),
             F.coalesce("month_rate", F.lit(0.0)).cast("double").alias("month_rate"),
         )
@@ -176,7 +184,7 @@ def forecast_accuracy(
         F.sqrt(F.avg(F.col("qty") ** 2)).alias("rmse_zero"),
         F.sqrt(F.avg((F.col("month_rate") - F.col("qty")) ** 2)).alias("rmse_month_average"),
     )
-    brands = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    brands = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     return per_brand.join(brands, "brand_id").select(
         "brand", date_lit(cutoff).alias("cutoff"), "pairs", "days", "rmse_forecast", "rmse_zero",
         "rmse_month_average",

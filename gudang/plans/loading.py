@@ -132,7 +132,7 @@ def plan_run(
     stores = MG.merge_stores(dim_store, both, max_ids["dim_store"]).persist()
     brands = MG.merge_brands(dim_brand, both, max_ids["dim_brand"]).persist()
     store_ids = stores.select(F.col("id").alias("store_id"), F.col("id_store").alias("sid"))
-    brand_ids = F.broadcast(brands.select(F.col("id").alias("brand_id"), "brand"))
+    brand_ids = brands.select(F.col("id").alias("brand_id"), "brand")
 
     out = {"dim_store": stores, "dim_brand": brands}
     counts, cached = [], [sales_req, stock_req, stores, brands]
@@ -170,7 +170,7 @@ def plan_run(
             .withColumn("uploaded_at", ts)
         )
         cols = [f.name for f in SCHEMAS[name].fields]
-        kept = current_touched.join(written.select("id"), "id", "left_anti").withColumn("action", F.lit("kept"))
+        kept = current_touched.join(updated.select("id"), "id", "left_anti").withColumn("action", F.lit("kept"))
         out[name] = written.select(*cols, "action").unionByName(kept.select(*cols, "action"))
 
     # One log row per request of the run.

@@ -19,9 +19,6 @@ from gudang.functions.measures import REVENUE_SUM, round_half_up, sum_when, zero
 from gudang.plans.periods import REPORT_DATE, Windows, as_date
 from gudang.sources.tables import Tables
 
-# Brand columns the wide pivot may hold; beyond it use the long form, which has no limit.
-MAX_MATRIX_BRANDS = 10_000
-
 
 def store_brand_sums(fact_sales: DataFrame, d: dt.date) -> DataFrame:
     """Day and month-to-date sums per (store_id, brand_id) with a row month to date."""
@@ -45,7 +42,7 @@ def _named(sums: DataFrame, dim_store: DataFrame, dim_brand: DataFrame) -> DataF
     Joins run after aggregation, so each side holds at most stores x brands rows.
     """
     stores = dim_store.select(F.col("id").alias("store_id"), "id_store", "store_name")
-    brands = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    brands = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     return sums.join(stores, "store_id").join(brands, "brand_id")
 
 
@@ -92,7 +89,7 @@ def pivot_brand_order(fact_sales, dim_brand, d) -> DataFrame:
         zero_if_null(F.sum("day_revenue"), REVENUE_SUM).alias("mtd_revenue"),
         F.lit(0).cast(REVENUE_SUM).alias("day_revenue"),
     )
-    brands = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    brands = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     order = brand_order_of(by_brand.join(brands, "brand_id"))
     return order.select(
         "brand",
@@ -124,7 +121,7 @@ def shop_grand_total(fact_sales, dim_brand, d) -> DataFrame:
         sum_when(w.in_day(sd), "day_revenue", REVENUE_SUM).alias("day_revenue"),
         zero_if_null(F.sum("day_revenue"), REVENUE_SUM).alias("mtd_revenue"),
     )
-    brands = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    brands = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     named = by_brand.join(brands, "brand_id")
     out = named.rollup("brand").agg(
         zero_if_null(F.sum("day_revenue"), REVENUE_SUM).alias("day_revenue"),
@@ -144,7 +141,7 @@ def shop_report(fact_sales, dim_store, dim_brand, d) -> DataFrame:
     d = as_date(d)
     sums = store_brand_sums(fact_sales, d)
     stores_dim = dim_store.select(F.col("id").alias("store_id"), "id_store", "store_name")
-    brands_dim = F.broadcast(dim_brand.select(F.col("id").alias("brand_id"), "brand"))
+    brands_dim = dim_brand.select(F.col("id").alias("brand_id"), "brand")
     named = sums.join(stores_dim, "store_id").join(brands_dim, "brand_id")
 
     totals = named.groupingSets(
@@ -237,10 +234,6 @@ def shop_matrix_wide(shop: DataFrame, rounded: bool = False) -> DataFrame:
         shop.where(F.col("row_kind") == "brand_total").select("brand", "brand_position")
         .orderBy("brand_position").collect()
     )
-    if len(brand_rows) > MAX_MATRIX_BRANDS:
-        raise ValueError(
-            f"{len(brand_rows)} brand columns exceed the wide-matrix limit of {MAX_MATRIX_BRANDS}; use shop_report"
-        )
     positions = [r.brand_position for r in brand_rows]
     labels = matrix_labels([r.brand for r in brand_rows], positions)
     value = round_half_up if rounded else (lambda c: F.col(c))

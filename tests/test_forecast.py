@@ -48,10 +48,9 @@ def test_forecast_beats_month_average_rate_held_out(spark):
     row = acc.orderBy("brand").first()
     cutoff = row.cutoff
     brand_id = t.dim_brand.where(F.col("brand") == row.brand).first().id
-    pairs = FC.forecast_demand(t.fact_sales, cutoff).where(F.col("brand_id") == brand_id).select("store_id").distinct()
     held = t.fact_sales.where(
         (F.col("brand_id") == brand_id)
         & F.col("sale_date").between(cutoff + dt.timedelta(days=1), cutoff + dt.timedelta(days=14))
-    ).join(pairs, "store_id").groupBy("store_id", "sale_date").agg(F.sum("day_qty").alias("q")).collect()
+    ).groupBy("store_id", "sale_date").agg(F.sum("day_qty").alias("q")).collect()
     expected = (sum(r.q ** 2 for r in held) / row.days) ** 0.5
     assert abs(expected - row.rmse_zero) < 1e-9
