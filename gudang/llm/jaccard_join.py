@@ -3,8 +3,9 @@
 Documents are similar when the Jaccard similarity of their shingle sets
 reaches a threshold.  The join is exact: it loses no link.
 
-1. Every document is given signatures of which similar documents have at
-   least one in common (see ``shingles.signatures``).
+1. All shingle sets are put in one order, rare shingles first, and each
+   document is given the start of its set as signatures.  Similar documents
+   have at least one in common (see ``shingles.signatures``).
 2. All documents with a signature are compared with the first of them.
 3. Documents that share a signature but are still in different groups are
    compared with each other.
@@ -17,13 +18,11 @@ the sets can't reach the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from gudang.llm import shingles
 from gudang.llm.text import lower_ascii, word_hashes
@@ -32,8 +31,11 @@ from gudang.session import work_folder
 
 WIDTH = 4
 PERCENT = 85
-# The most partners that one tree holds; more are split over several trees.
-TREE_SIZE = 512
+# About how many shingles one tree holds; more partners are split over several trees.
+TREE_SHINGLES = 1 << 18
+# Frequency tables are summed in blocks of cells, so many tables at a time.
+BLOCK_CELLS = 1 << 16
+TABLES = 256
 
 
 class PrefixTree:
@@ -96,79 +98,111 @@ class PrefixTree:
         return 100 * shared >= self.percent * (a + b - shared)
 
 
-def shingle_sets(ids: pa.Array, hashes: pa.ListArray, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    values, ends = hashes.values.to_numpy(), hashes.offsets.to_numpy()
-    for i, key in enumerate(ids.to_pylist()):
-        yield key, shingles.shingle_set(values[ends[i] : ends[i + 1]], width)
-
-
-def set_sizes(documents: DataFrame, text: Column, width: int = WIDTH) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_key`` (equal for equal sets, null for empty ones) of every row."""
+def shingle_sets(documents: DataFrame, text: Column, width: int = WIDTH) -> DataFrame:
+    """Every row's ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets, null for empty ones) and packed ``shingles``."""
 
     def measure(batches):
         for batch in batches:
-            ids, sizes, keys = [], [], []
-            for key, s in shingle_sets(batch.column(0), batch.column(1), width):
-                ids.append(key)
-                sizes.append(len(s))
+            values, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            sizes, keys, packed = [], [], []
+            for i in range(batch.num_rows):
+                s = shingles.shingle_set(values[ends[i] : ends[i + 1]], width)
                 sums = [int(shingles.mix(s ^ np.uint64(k)).sum(dtype=np.uint64)) for k in (1, 2)]
+                sizes.append(len(s))
                 keys.append(b"".join(x.to_bytes(8, "little") for x in sums) if len(s) else None)
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "n_shingles", "set_key"])
+                packed.append(shingles.pack(s))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(packed, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "shingles"])
 
     hashed = documents.select(F.col("doc_id").cast("long"), word_hashes(lower_ascii(text)).alias("words"))
-    return hashed.mapInArrow(measure, "doc_id long, n_shingles long, set_key binary")
+    return hashed.mapInArrow(measure, "doc_id long, n_shingles long, set_key binary, shingles binary")
+
+
+def cell_frequencies(sets: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each hash cell are in all documents, in steps of an eighth of a power of two.
+
+    Tasks count their own documents; the tables are then added, a bounded
+    number at a time, until one is left.  Its size doesn't depend on the data.
+    """
+    kind = "part long, block long, counts binary"
 
+    def rows(part, blocks, tables):
+        # The narrowest type that holds the counts; its width tells the reader which.
+        counts = [t.astype(np.min_scalar_type(int(t.max()))).tobytes() for t in tables]
+        return [pa.array([part] * len(counts), pa.int64()), pa.array(blocks, pa.int64()), pa.array(counts, pa.binary())]
 
-def signature_rows(documents: DataFrame, text: Column, width: int, percent: int) -> DataFrame:
+    def read(counts):
+        return np.frombuffer(counts, f"u{len(counts) // BLOCK_CELLS}").astype(np.int64)
+
+    def count(batches):
+        total = np.zeros(shingles.CELLS, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                held = shingles.unpack(b"".join(batch.column(0).slice(start, 1000).to_pylist()))
+                total += np.bincount(shingles.cells(held), minlength=len(total))
+        blocks = total.reshape(-1, BLOCK_CELLS)
+        yield pa.record_batch(rows(TaskContext.get().partitionId(), range(len(blocks)), blocks), ["part", "block", "counts"])
+
+    def add(group: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK_CELLS, np.int64)
+        for counts in group.column("counts"):
+            total += read(counts.as_py())
+        return pa.table(rows(group.column("part")[0].as_py() // TABLES, [group.column("block")[0].as_py()], [total]), ["part", "block", "counts"])
+
+    parts, tables = sets.rdd.getNumPartitions(), sets.select("shingles").mapInArrow(count, kind)
+    while parts > 1:
+        tables = tables.groupBy("block", F.floor(F.col("part") / TABLES)).applyInArrow(add, kind)
+        parts = -(-parts // TABLES)
+    total = np.zeros((shingles.CELLS // BLOCK_CELLS, BLOCK_CELLS), np.int64)
+    for row in tables.collect():
+        total[row["block"]] = read(row["counts"])
+    return np.round(8 * np.log2(1 + total.ravel())).astype(np.uint16)
+
+
+def signature_rows(sets: DataFrame, percent: int) -> DataFrame:
     """A row for each document and signature; of equal sets in one task only the first has rows."""
+    frequency = sets.sparkSession.sparkContext.broadcast(cell_frequencies(sets))
 
     def sign(batches):
         seen = set()
         for batch in batches:
             marks, ids, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for key, s in shingle_sets(batch.column(0), batch.column(1), width):
-                whole = (len(s), int(shingles.mix(s ^ np.uint64(1)).sum(dtype=np.uint64)), int(s[0]) if len(s) else 0)
-                if whole not in seen:
-                    seen.add(whole)
-                    marks.append(shingles.signatures(s, percent))
-                    ids.append(np.full(len(marks[-1]), key, np.int64))
-                    sizes.append(np.full(len(marks[-1]), len(s), np.int64))
+            for key, size, whole, packed in zip(*[batch.column(i) for i in range(4)]):
+                if whole.as_py() not in seen:
+                    seen.add(whole.as_py())
+                    marks.append(shingles.signatures(shingles.unpack(packed.as_py()), percent, frequency.value))
+                    ids.append(np.full(len(marks[-1]), key.as_py(), np.int64))
+                    sizes.append(np.full(len(marks[-1]), size.as_py(), np.int64))
             yield pa.record_batch([pa.array(np.concatenate(marks).view(np.int64)), *[pa.array(np.concatenate(c)) for c in (ids, sizes)]], ["mark", "doc_id", "size"])
 
-    hashed = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), word_hashes(lower_ascii(text)).alias("words"))
-    return hashed.mapInArrow(sign, "mark long, doc_id long, size long")
+    return sets.where("doc_id is not null and n_shingles > 0").select("doc_id", "n_shingles", "set_key", "shingles").mapInArrow(sign, "mark long, doc_id long, size long")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """Of the pairs (``a``, ``b``) of document ids those that are similar; ``texts`` has ``doc_id`` and ``text``."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Of the pairs (``a``, ``b``) of document ids those that are similar.
+
+    ``size`` is the set size of ``b``; ``sets`` has ``doc_id`` and packed ``shingles``.
+    """
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
         ids = group.column("doc_id").to_pylist()
         asks = group.column("asks").to_pylist()
-        words = group.column("words").chunk(0)
-        sets = [s for _, s in shingle_sets(group.column("doc_id"), words, width)]
-        partners = [i for i, ask in enumerate(asks) if not ask and len(sets[i])]
+        held = [shingles.unpack(s.as_py()) for s in group.column("shingles")]
+        partners = [i for i, ask in enumerate(asks) if not ask and len(held[i])]
         found = set()
         if partners:
-            tree = PrefixTree([sets[i] for i in partners], percent)
+            tree = PrefixTree([held[i] for i in partners], percent)
             for i, ask in enumerate(asks):
-                if ask and len(sets[i]):
-                    found |= {(ids[i], ids[partners[k]]) for k in tree.similar(sets[i])}
+                if ask and len(held[i]):
+                    found |= {(ids[i], ids[partners[k]]) for k in tree.similar(held[i])}
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    trees = F.ceil(F.count("*").over(Window.partitionBy("a")) / TREE_SIZE)
-    dealt = pairs.select("a", "b", F.pmod(F.xxhash64("b"), trees).alias("tree"))
+    trees = pairs.groupBy("a").agg(F.ceil(F.sum("size") / TREE_SHINGLES).alias("trees"))
+    dealt = pairs.join(trees, "a").select("a", "b", F.pmod(F.xxhash64("b"), "trees").alias("tree"))
     needed = dealt.select("a", "tree", F.col("b").alias("doc_id"), F.lit(False).alias("asks")).union(
         dealt.select("a", "tree", F.col("a").alias("doc_id"), F.lit(True).alias("asks")).distinct()
     )
-    return (
-        needed.join(texts, "doc_id")
-        .repartition("a", "tree")
-        .select("a", "tree", "doc_id", "asks", word_hashes("text").alias("words"))
-        .groupBy("a", "tree")
-        .applyInArrow(compare, "a long, b long")
-    )
+    return needed.join(sets, "doc_id").select("a", "tree", "doc_id", "asks", "shingles").groupBy("a", "tree").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -186,31 +220,24 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     spark = documents.sparkSession
     folder = work_folder(spark, "similar-groups")
     written = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
+    # Sets whose sizes are too far apart can't be similar.
+    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    sets = written(set_sizes(documents, F.col(text), width), "sets")
-    same = Window.partitionBy("mark")
-    shared = written(
-        signature_rows(documents, F.col(text), width, percent)
-        .select("mark", "doc_id", "size", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
-        .where("first != last")
-        .select("mark", "doc_id", "size", "first"),
-        "shared",
-    )
-    texts = written(
-        documents.select(F.col("doc_id").cast("long"), lower_ascii(F.col(text)).alias("text")).join(shared.select("doc_id").distinct(), "doc_id", "left_semi"),
-        "texts",
-    )
-    to_first = shared.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(similar_pairs(to_first, texts, width, percent), "links")
+    sets = written(shingle_sets(documents, F.col(text), width), "sets")
+    signed = written(signature_rows(sets, percent), "signed")
+    ends = signed.groupBy("mark").agg(F.min(F.struct("doc_id", "size")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last")
+    shared = written(signed.join(ends.select("mark", "first"), "mark"), "shared")
+    held = written(sets.select("doc_id", "shingles").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "held")
+    to_first = shared.where((F.col("doc_id") != F.col("first.doc_id")) & near("size", "first.size")).select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), "size").distinct()
+    links = written(similar_pairs(to_first, held, percent), "links")
 
     grouped = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("mark", "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
     apart = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("mark")
     open_marks = written(grouped.join(apart, "mark"), "open")
     x, y = open_marks.alias("x"), open_marks.alias("y")
-    # Sets whose sizes are too far apart can't be similar.
-    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
-    across = x.join(y, (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    more = similar_pairs(across.distinct().join(to_first, ["a", "b"], "left_anti"), texts, width, percent)
+    meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near("x.size", "y.size")
+    across = x.join(y, meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size")).distinct()
+    more = similar_pairs(across.join(to_first, ["a", "b"], "left_anti"), held, percent)
 
     keys = sets.where("set_key is not null and doc_id is not null").select("doc_id", "set_key").distinct()
     equal = keys.groupBy("set_key").agg(F.min("doc_id").alias("first"))

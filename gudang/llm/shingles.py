@@ -1,4 +1,4 @@
-"""Shingle sets of documents as sorted 64-bit numbers, and signatures that find similar sets.
+"""Shingle sets of documents as sorted 48-bit numbers, and signatures that find similar sets.
 
 Two sets x and y are similar when ``100 * |x & y| >= percent * |x | y|``.
 All functions here work on NumPy arrays inside a task.
@@ -6,14 +6,12 @@ All functions here work on NumPy arrays inside a task.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
-# Sets below this size meet on single shingles, larger ones on whole segments.
-SMALL = 64
-# Each size class ends at this multiple of its start.
-GROWTH = 1.5
+# Bytes of a shingle where sets are stored.
+WIDTH_BYTES = 6
+# Hash cells by which the frequency of shingles is told; a power of two.
+CELLS = 1 << 20
 
 _WORD_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93)
 
@@ -39,58 +37,37 @@ def shingle_set(word_hashes: np.ndarray, width: int) -> np.ndarray:
     total = np.zeros(n - size + 1, np.uint64)
     for i in range(size):
         total += w[i : n - size + 1 + i] * np.uint64(_WORD_FACTORS[i % 5] + 2 * (i // 5))
-    return np.unique(mix(total))
-
+    return np.unique(mix(total) >> np.uint64(64 - 8 * WIDTH_BYTES))
 
-def fewest_shared(size: int, percent: int) -> int:
-    """The smallest size of a set similar to one of ``size``, and the least they share."""
-    return -(-percent * size // 100)
 
+def pack(shingles: np.ndarray) -> bytes:
+    """A set as bytes, without the two high bytes of each number, which are zero."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH_BYTES].tobytes()
 
-@lru_cache(maxsize=None)
-def _class_starts(percent: int) -> np.ndarray:
-    starts = [SMALL]
-    while starts[-1] < 2**40:
-        starts.append(int(starts[-1] * GROWTH))
-    return np.array(starts)
 
+def unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // WIDTH_BYTES, 8), np.uint8)
+    if packed:
+        wide[:, :WIDTH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, WIDTH_BYTES)
+    return wide.view("<u8").ravel()
 
-@lru_cache(maxsize=4096)
-def _segment_edges(size_class: int, percent: int) -> np.ndarray:
-    """Where the segments of the number range begin, for pairs whose smaller set is in a class.
 
-    Similar sets, the smaller of n shingles, differ in at most
-    ``(100 - percent) / percent * n`` shingles, so with more segments than
-    that at least one is equal in both.  A few segments more make up for
-    those that are empty, which are not used.
-    """
-    top = int(_class_starts(percent)[size_class]) - 1
-    most_differing = (100 - percent) * top // percent
-    n = most_differing + 3 + most_differing // 20
-    return np.array([(i << 64) // n for i in range(n)], np.uint64)
+def cells(shingles: np.ndarray) -> np.ndarray:
+    """The hash cell of each shingle."""
+    return (shingles & np.uint64(CELLS - 1)).astype(np.int64)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which similar sets have at least one in common.
+def signatures(shingles: np.ndarray, percent: int, frequency: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that similar sets have at least one of them in common.
 
-    Small sets use the start of the ordered set (prefix filter); large sets
-    use their segments between fixed edges of the number range, which
-    documents that merely share a passage rarely have in common.
+    Sets are put in one order for all documents, by the frequency of a
+    shingle's cell and then by number.  Of a set of n shingles a similar one
+    has at least ``percent`` in a hundred, so the two share one that comes
+    before the last of these.  What a passage adds to many documents is
+    frequent and comes last; documents that share no more than it don't meet.
     """
     n = len(shingles)
     if not n:
         return shingles
-    starts = _class_starts(percent)
-    least = fewest_shared(n, percent)
-    low, high = (int(c) for c in np.searchsorted(starts, [least, n], side="right"))
-    found = []
-    if low == 0:
-        found.append(shingles[: n - least + 1])
-    if high:
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
-        for size_class in range(max(low, 1), high + 1):
-            edges = _segment_edges(size_class, percent)
-            at = np.append(np.searchsorted(shingles, edges), n)
-            used = np.flatnonzero(at[1:] > at[:-1])
-            found.append(mix(sums[at[used + 1]] - sums[at[used]] + np.uint64(size_class << 1 | 1) * np.uint64(_WORD_FACTORS[1])))
-    return np.concatenate(found)
+    least = -(-percent * n // 100)
+    return shingles[np.argsort(frequency[cells(shingles)], kind="stable")[: n - least + 1]]

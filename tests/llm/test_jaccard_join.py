@@ -82,6 +82,7 @@ def test_odd_rows(spark):
 
 def test_similar_sets_share_a_signature():
     r = np.random.default_rng(3)
+    frequency = r.integers(0, 9, shingles.CELLS)
     for size in (1, 2, 7, 40, 63, 64, 65, 74, 75, 96, 97, 500, 3000):
         for _ in range(40):
             x = np.unique(r.integers(0, 2**64, size, np.uint64))
@@ -92,7 +93,7 @@ def test_similar_sets_share_a_signature():
                 y = np.delete(y, r.choice(len(y), cut, replace=False))
             shared = len(np.intersect1d(x, y))
             if 100 * shared >= 85 * (len(x) + len(y) - shared):
-                assert len(np.intersect1d(shingles.signatures(x, 85), shingles.signatures(y, 85)))
+                assert len(np.intersect1d(shingles.signatures(x, 85, frequency), shingles.signatures(y, 85, frequency)))
 
 
 def test_tree_finds_what_pairs_find():
