@@ -220,22 +220,24 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     spark = documents.sparkSession
     folder = work_folder(spark, "similar-groups")
     written = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
-    # Sets whose sizes are too far apart can't be similar.
-    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     sets = written(shingle_sets(documents, F.col(text), width), "sets")
     signed = written(signature_rows(sets, percent), "signed")
-    ends = signed.groupBy("mark").agg(F.min(F.struct("doc_id", "size")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last")
+    ends = signed.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     shared = written(signed.join(ends.select("mark", "first"), "mark"), "shared")
-    held = written(sets.select("doc_id", "shingles").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "held")
-    to_first = shared.where((F.col("doc_id") != F.col("first.doc_id")) & near("size", "first.size")).select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), "size").distinct()
+    # Written first, so that Spark knows the size of the ids before it decides whether to shuffle all sets.
+    meeting = written(shared.select("doc_id").distinct(), "meeting")
+    held = written(sets.select("doc_id", "shingles").join(meeting, "doc_id", "left_semi"), "held")
+    to_first = shared.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"), "size").distinct()
     links = written(similar_pairs(to_first, held, percent), "links")
 
     grouped = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("mark", "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
     apart = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("mark")
     open_marks = written(grouped.join(apart, "mark"), "open")
     x, y = open_marks.alias("x"), open_marks.alias("y")
-    meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near("x.size", "y.size")
+    # Sets whose sizes are too far apart can't be similar.
+    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near
     across = x.join(y, meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size")).distinct()
     more = similar_pairs(across.join(to_first, ["a", "b"], "left_anti"), held, percent)
 
