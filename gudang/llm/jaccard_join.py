@@ -5,10 +5,10 @@ reaches a threshold.  The join is exact: it loses no link.
 
 1. All shingle sets are put in one order, rare shingles first, and each
    document is given the start of its set as signatures.  Similar documents
-   have at least one in common (see ``shingles.signatures``).
-2. All documents with a signature are compared with the first of them.
-3. Documents that share a signature but are still in different groups are
-   compared with each other.
+   have several in common (see ``shingles.signatures``).
+2. Documents are compared with the first one that has the same signatures.
+3. Documents that share enough signatures but are still in different groups
+   are compared with each other.
 
 Each comparison puts one document's partners into a prefix tree of ordered
 shingle sets and walks it with that document's set.  Partners share the
@@ -225,11 +225,16 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     signed = written(signature_rows(sets, percent), "signed")
     ends = signed.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     shared = written(signed.join(ends.select("mark", "first"), "mark"), "shared")
-    # Written first, so that Spark knows the size of the ids before it decides whether to shuffle all sets.
-    meeting = written(shared.select("doc_id").distinct(), "meeting")
-    held = written(sets.select("doc_id", "shingles").join(meeting, "doc_id", "left_semi"), "held")
-    to_first = shared.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"), "size").distinct()
-    links = written(similar_pairs(to_first, held, percent), "links")
+    enough = lambda size: F.least(F.lit(shingles.COMMON), F.ceil(percent * size / 100))
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        # The ids are written first, so that Spark knows their size before it decides whether to shuffle all sets.
+        ids = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), name)
+        return similar_pairs(pairs, sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi"), percent)
+
+    with_first = shared.where("doc_id != first").groupBy(F.col("first").alias("a"), F.col("doc_id").alias("b"), "size").count()
+    to_first = written(with_first.where(F.col("count") >= enough(F.col("size"))).drop("count"), "to_first")
+    links = written(compared(to_first, "first_ids"), "links")
 
     grouped = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("mark", "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
     apart = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("mark")
@@ -238,8 +243,9 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     # Sets whose sizes are too far apart can't be similar.
     near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
     meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near
-    across = x.join(y, meet).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size")).distinct()
-    more = similar_pairs(across.join(to_first, ["a", "b"], "left_anti"), held, percent)
+    pairs = x.join(y, meet).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size"), F.greatest("x.size", "y.size").alias("larger")).count()
+    across = pairs.where(F.col("count") >= enough(F.col("larger"))).select("a", "b", "size").join(to_first, ["a", "b"], "left_anti")
+    more = compared(written(across, "across"), "across_ids")
 
     keys = sets.where("set_key is not null and doc_id is not null").select("doc_id", "set_key").distinct()
     equal = keys.groupBy("set_key").agg(F.min("doc_id").alias("first"))

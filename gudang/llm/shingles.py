@@ -12,6 +12,8 @@ import numpy as np
 WIDTH_BYTES = 6
 # Hash cells by which the frequency of shingles is told; a power of two.
 CELLS = 1 << 20
+# Signatures that similar sets have in common at least, or all they share if that is less.
+COMMON = 5
 
 _WORD_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93)
 
@@ -58,16 +60,16 @@ def cells(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, percent: int, frequency: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set, so many that similar sets have at least one of them in common.
+    """The rarest shingles of a set, so many that similar sets have at least ``COMMON`` of them in common.
 
     Sets are put in one order for all documents, by the frequency of a
     shingle's cell and then by number.  Of a set of n shingles a similar one
-    has at least ``percent`` in a hundred, so the two share one that comes
-    before the last of these.  What a passage adds to many documents is
+    has at least ``percent`` in a hundred; all but the last few of these can
+    come after the signatures.  What a passage adds to many documents is
     frequent and comes last; documents that share no more than it don't meet.
     """
     n = len(shingles)
     if not n:
         return shingles
     least = -(-percent * n // 100)
-    return shingles[np.argsort(frequency[cells(shingles)], kind="stable")[: n - least + 1]]
+    return shingles[np.argsort(frequency[cells(shingles)], kind="stable")[: n - least + COMMON]]

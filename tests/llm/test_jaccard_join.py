@@ -80,7 +80,7 @@ def test_odd_rows(spark):
     assert jaccard_join.similar_groups(df.limit(0)).count() == 0
 
 
-def test_similar_sets_share_a_signature():
+def test_similar_sets_share_signatures():
     r = np.random.default_rng(3)
     frequency = r.integers(0, 9, shingles.CELLS)
     for size in (1, 2, 7, 40, 63, 64, 65, 74, 75, 96, 97, 500, 3000):
@@ -93,7 +93,8 @@ def test_similar_sets_share_a_signature():
                 y = np.delete(y, r.choice(len(y), cut, replace=False))
             shared = len(np.intersect1d(x, y))
             if 100 * shared >= 85 * (len(x) + len(y) - shared):
-                assert len(np.intersect1d(shingles.signatures(x, 85, frequency), shingles.signatures(y, 85, frequency)))
+                common = np.intersect1d(shingles.signatures(x, 85, frequency), shingles.signatures(y, 85, frequency))
+                assert len(common) >= min(shingles.COMMON, -(-85 * max(len(x), len(y)) // 100))
 
 
 def test_tree_finds_what_pairs_find():
