@@ -1,127 +1,206 @@
-"""Removing passages that an earlier document has too, by aligning lines.
-
-Documents overlap when they share lines.  A rare line pairs all documents
-that have it; a more frequent one pairs each of them with the first only, so
-the pairs grow with the lines and not with their square.  Each pair is
-aligned by patience diff, and blocks of lines that both have in common are
-deleted from the later document.
+"""Removing passages that an earlier document has too, wherever they stand in a line.
+
+A passage repeats when every window of ``min_words`` words in it stands in an
+earlier document.  Comparing all windows would move several times the text, so
+they are first gathered in runs: neighbours with the same key, the smallest
+hash of a few words inside the window.  Equal windows have equal keys.  Keys
+of only one document are dropped, and runs that are equal as a whole are
+settled by the first document that has them.  Single windows are compared only
+where different runs have the same key.  No step compares documents in pairs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gudang.llm.text import words
+from gudang.llm.shingles import mix
+from gudang.llm.text import SPACES
+from gudang.llm.tokens import slices
+from gudang.session import work_folder
 
-# A line is rare when this many documents have it at most.
-RARE = 8
-# Words of a common block that is deleted, at least.
+# Words of a repeated passage that is deleted, at least.
 MIN_WORDS = 50
+# Bytes of text hashed at once; the arrays for it take some 100 times as much.
+SLICE_BYTES = 1_000_000
 
+_FACTOR = 0x9E3779B97F4A7C15
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_SOLID = ~np.isin(np.arange(256), list(SPACES.encode()))
+_NEWLINE = 10
 
-def align(x: list, y: list) -> list[tuple[int, int]]:
-    """Patience diff: places of equal lines in both texts, rising in both.
 
-    Lines that are unique in both texts are anchors; the longest rising run
-    of them divides the texts, and the gaps are aligned in the same way.
-    """
-    found, todo = [], [(0, len(x), 0, len(y))]
-    while todo:
-        a, b, c, d = todo.pop()
-        while a < b and c < d and x[a] == y[c]:
-            found.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and x[b - 1] == y[d - 1]:
-            b, d = b - 1, d - 1
-            found.append((b, d))
-        if a == b or c == d:
-            continue
-        counts = Counter(x[a:b]), Counter(y[c:d])
-        place = {line: i for i, line in enumerate(x[a:b], a) if counts[0][line] == 1}
-        anchors = [(place[line], j) for j, line in enumerate(y[c:d], c) if counts[1][line] == 1 and line in place]
-        # The longest rising run, by the smallest end of a run of each length.
-        ends, chain, back = [], [], {}
-        for i, j in anchors:
-            k = bisect_left(ends, i)
-            ends[k : k + 1] = [i]
-            chain[k : k + 1] = [(i, j)]
-            back[i, j] = chain[k - 1] if k else None
-        step = chain[-1] if chain else None
-        end = (b, d)
-        while step:
-            found.append(step)
-            todo.append((step[0] + 1, end[0], step[1] + 1, end[1]))
-            end = step
-            step = back[step]
-        if end != (b, d):
-            todo.append((a, end[0], c, end[1]))
-    return sorted(found)
-
-
-def repeated_lines(x: list, y: list, y_words: list[int], min_words: int) -> list[int]:
-    """Places in y of common blocks with enough words; blocks may stand in another order than in x."""
-    left, out = list(range(len(y))), []
-    while True:
-        pairs = align(x, [y[j] for j in left])
-        blocks: list[list[int]] = []
-        for n, (i, j) in enumerate(pairs):
-            if n and pairs[n - 1] == (i - 1, j - 1) and left[j - 1] == left[j] - 1:
-                blocks[-1].append(left[j])
-            else:
-                blocks.append([left[j]])
-        gone = {j for block in blocks if sum(y_words[j] for j in block) >= min_words for j in block}
-        if not gone:
-            return sorted(out)
-        out += gone
-        left = [j for j in left if j not in gone]
-
-
-def remove_repeated_passages(documents: DataFrame, text: str = "text", min_words: int = MIN_WORDS, rare: int = RARE) -> DataFrame:
-    """``doc_id``, ``n_lines``, ``removed`` (places of deleted lines, from 0) and the ``text`` that is left.
-
-    Earlier means a smaller ``doc_id``.  Lines are equal when they are so
-    after trimming.  Null texts count as empty.  Rows without an id, and rows
-    that share one, are not compared with each other; every row is returned.
-    Other columns are ignored.
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the factor and of its inverse, modulo 2^64."""
+    steps = (np.full(size, f, np.uint64) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    return tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(s)]) for s in steps)
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+
+
+def smallest(x: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours."""
+    size = 1
+    while 2 * size <= width:
+        x = np.minimum(x[:-size], x[size:])
+        size *= 2
+    rest = width - size
+    return np.minimum(x[:-rest], x[rest:]) if rest else x
+
+
+class Words:
+    """The words of several texts, with a hash for any run of them.
+
+    Line breaks between words count, other white space doesn't.  ``first``
+    has the place of each text's first word, and the number of words.
     """
 
-    def compare(batches):
-        for batch in batches:
-            ids, marks, places = [], [], []
-            for r in (row for i in range(0, batch.num_rows, 256) for row in batch.slice(i, 256).to_pylist()):
-                for j in repeated_lines(r["earlier"], r["lines"], r["sizes"], min_words):
-                    ids.append(r["doc_id"])
-                    marks.append(r["mark"])
-                    places.append(j)
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(marks, pa.int64()), pa.array(places, pa.int32())], ["doc_id", "mark", "place"])
-
-    own = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
-    lines = own.where("doc_id is not null").select(
-        "doc_id", "mark",
-        F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line))).alias("lines"),
-        F.transform(F.split("text", "\n"), lambda line: F.size(words(line))).alias("sizes"),
-    )
-    each = lines.select("doc_id", F.explode(F.arrays_zip("lines", "sizes")).alias("x")).where("x.sizes > 0").select("doc_id", F.col("x.lines").alias("line")).distinct()
-    shared = each.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    to_first = each.join(shared, "line").where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    seldom = each.join(shared.where(F.col("n").between(3, rare)), "line").select("line", "doc_id")
-    x, y = seldom.toDF("line", "a"), seldom.toDF("line", "b")
-    pairs = to_first.union(x.join(y, "line").where("a < b").select("a", "b")).distinct()
-
-    earlier = lines.select(F.col("doc_id").alias("a"), F.col("lines").alias("earlier"))
-    both = pairs.join(earlier, "a").join(lines.withColumnRenamed("doc_id", "b"), "b")
-    gone = both.select(F.col("b").alias("doc_id"), "mark", "lines", "sizes", "earlier").mapInArrow(compare, "doc_id long, mark long, place int")
-    removed = gone.groupBy("doc_id", "mark").agg(F.sort_array(F.collect_set("place")).alias("removed"))
-    return own.join(removed, ["doc_id", "mark"], "left").select(
-        "doc_id",
-        F.size(F.split("text", "\n")).alias("n_lines"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
-        F.when(F.col("removed").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n"))
-        .alias("text"),
-    )
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.large_string())
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        self.data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        self.bounds = ends - ends[0]
+        solid, size = _SOLID[self.data], len(self.data)
+        before, after = np.zeros(size + 1, bool), np.zeros(size + 1, bool)
+        before[1:], after[: max(size - 1, 0)] = solid, solid[1:]
+        before[self.bounds] = False
+        after[self.bounds - 1] = False
+        self.starts = np.flatnonzero(solid & ~before[:size])
+        self.ends = np.flatnonzero(solid & ~after[:size]) + 1
+        self.first = np.searchsorted(self.starts, self.bounds)
+
+        self.powers, self.inverse = _powers(1 << max(20, size.bit_length()))
+        sums = _sums(_BYTES[self.data] * self.powers[:size])
+        words = mix((sums[self.ends] - sums[self.starts]) * self.inverse[self.starts])
+        lines = np.cumsum(self.data == _NEWLINE)[self.starts]
+        self.breaks = mix(np.diff(lines, prepend=lines[:1]).astype(np.uint64))
+        self.sums = _sums((words + self.breaks) * self.powers[: len(words)])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the words from each start to its end, without the line breaks before them."""
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start] - self.breaks[start])
+
+    def runs(self, min_words: int) -> tuple[np.ndarray, ...]:
+        """Text, first word in the text, number of windows, key and hash of each run of windows."""
+        part, n = max(1, min_words // 4), len(self.starts)
+        if n < min_words:
+            return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        at = np.arange(n - part + 1)
+        keys = smallest(self.hashes(at, at + part), min_words - part + 1)
+        text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        places = np.flatnonzero(text[: n - min_words + 1] == text[min_words - 1 :])
+        keys, own = keys[places], text[places]
+        new = np.ones(len(places), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (own[1:] != own[:-1])
+        heads = np.flatnonzero(new)
+        counts, start, own = np.diff(heads, append=len(places)), places[heads], own[heads]
+        return own, start - self.first[own], counts, keys[heads], self.hashes(start, start + counts - 1 + min_words)
+
+
+def without(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> tuple[bytes, list[int]]:
+    """A text without the words that are ``gone``, and the places of lines that go as a whole."""
+    breaks = np.flatnonzero(data == _NEWLINE)
+    line = np.searchsorted(breaks, starts)
+    head = lambda k: int(breaks[k - 1]) + 1 if k else 0
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    kept, lines, at = [], [], 0
+    for i, j in zip(edges[::2].tolist(), (edges[1::2] - 1).tolist()):
+        left = i > 0 and line[i - 1] == line[i]
+        right = j + 1 < len(starts) and line[j + 1] == line[j]
+        lines += range(int(line[i]) + left, int(line[j]) + 1 - right)
+        start = int(starts[i]) if left else head(line[i])
+        if right:
+            end = int(starts[j + 1])
+        elif left:
+            end = int(ends[j])
+        elif line[j] < len(breaks):
+            end = int(breaks[line[j]]) + 1
+        else:
+            start, end = max(at, start - 1, 0), len(data)
+        kept.append(data[at:start].tobytes())
+        if left and right and line[i] != line[j]:
+            kept.append(b"\n")
+        at = end
+    return b"".join([*kept, data[at:].tobytes()]), lines
+
+
+def remove_repeated_passages(documents: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``n_lines``, ``removed`` (places of lines deleted as a whole, from 0) and the ``text`` that is left.
+
+    Every passage of ``min_words`` words or more that an earlier document has
+    too is deleted, each time it occurs.  Earlier means a smaller ``doc_id``.
+    Passages are equal when their words and line breaks are.  Null texts count
+    as empty.  Rows without an id, and rows that share one, are not compared
+    with each other; every row is returned.  Other columns are ignored.
+    """
+    spark = documents.sparkSession
+    folder = work_folder(spark, "passages")
+    written = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
+    # A place is the first word and the number of windows from there, in one number.
+    unpacked = lambda places: (places >> 32, places & 0xFFFFFFFF)
+
+    def find_runs(batches):
+        for batch in (part for whole in batches for part in slices(whole, 2, SLICE_BYTES)):
+            own, start, count, key, span = Words(batch.column(2)).runs(min_words)
+            ids = batch.select([0, 1]).take(pa.array(own))
+            yield pa.record_batch([*ids.columns, pa.array(start << 32 | count), pa.array(key.view(np.int64)), pa.array(span.view(np.int64))], ["doc_id", "mark", "place", "key", "span"])
+
+    def find_windows(batches):
+        for batch in (part for whole in batches for part in slices(whole, 2, SLICE_BYTES)):
+            batch = batch.filter(pc.is_valid(batch.column(3)))
+            if not batch.num_rows:
+                continue
+            words = Words(batch.column(2))
+            own = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column(3)).to_numpy())
+            start, count = unpacked(batch.column(3).flatten().to_numpy())
+            own = np.repeat(own, count)
+            start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at = start + words.first[own]
+            ids = batch.select([0, 1]).take(pa.array(own))
+            yield pa.record_batch([*ids.columns, pa.array(start << 32 | 1), pa.array(words.hashes(at, at + min_words).view(np.int64))], ["doc_id", "mark", "place", "window"])
+
+    def delete(batches):
+        for batch in (part for whole in batches for part in slices(whole, 2, SLICE_BYTES)):
+            texts, places = batch.column(2), batch.column(3)
+            removed: list[list[int]] = [[] for _ in range(batch.num_rows)]
+            n_lines = pc.add(pc.count_substring(texts, "\n"), 1).cast(pa.int32())
+            touched = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+            if len(touched):
+                words, left = Words(texts.take(pa.array(touched))), texts.to_pylist()
+                for k, i in enumerate(touched.tolist()):
+                    a, b = words.first[k], words.first[k + 1]
+                    start, count = unpacked(places[i].values.to_numpy())
+                    change = np.zeros(b - a + 1, np.int64)
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + count - 1 + min_words, -1)
+                    low, high = words.bounds[k], words.bounds[k + 1]
+                    rest, removed[i] = without(words.data[low:high], words.starts[a:b] - low, words.ends[a:b] - low, np.cumsum(change)[:-1] > 0)
+                    left[i] = rest.decode()
+                texts = pa.array(left, pa.string())
+            yield pa.record_batch([batch.column(0), n_lines, pa.array(removed, pa.list_(pa.int32())), texts], ["doc_id", "n_lines", "removed", "text"])
+
+    own = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col(text), F.lit("")).alias("text")).select("doc_id", F.xxhash64("text").alias("mark"), "text")
+    runs = written(own.where("doc_id is not null").mapInArrow(find_runs, "doc_id long, mark long, place long, key long, span long"), "runs")
+    keys = runs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key")
+    shared = written(runs.join(keys, "key"), "shared")
+
+    spans = shared.groupBy("key", "span").agg(F.min("doc_id").alias("first"))
+    several = spans.groupBy("key").count().where("count > 1").select("key")
+    settled = shared.join(spans, ["key", "span"])
+    unsettled = settled.where("doc_id = first").join(several, "key", "left_semi")
+
+    # Texts are joined in the same way both times, so that Spark moves them only once.
+    by_document = lambda places: own.join(places.groupBy("doc_id", "mark").agg(F.collect_list("place").alias("places")), ["doc_id", "mark"], "left").select("doc_id", "mark", "text", "places")
+    windows = by_document(unsettled).mapInArrow(find_windows, "doc_id long, mark long, place long, window long")
+    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
+    repeated = settled.where("doc_id > first").select("doc_id", "mark", "place").union(windows.join(earliest, "window").where("doc_id > first").select("doc_id", "mark", "place"))
+    return by_document(repeated).mapInArrow(delete, "doc_id long, n_lines int, removed array<int>, text string")

@@ -80,12 +80,12 @@ def _list_ends(lists: pa.ListArray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
 
 
-def slices(batch: pa.RecordBatch, text: int):
+def slices(batch: pa.RecordBatch, text: int, size: int = SLICE_BYTES):
     """Cut a batch of rows into batches of a bounded number of bytes (one row at least)."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
-        limit = (sizes[start - 1] if start else 0) + SLICE_BYTES
+        limit = (sizes[start - 1] if start else 0) + size
         end = max(start + 1, int(np.searchsorted(sizes, limit, side="right")))
         yield batch.slice(start, end - start)
         start = end

@@ -1,16 +1,41 @@
 import random
 
+import pytest
+
 from gudang.llm import line_dedup
 
 
-def test_alignment_is_common_and_rising():
-    r = random.Random(4)
-    for _ in range(200):
-        x, y = ([r.randrange(9) for _ in range(r.randrange(12))] for _ in range(2))
-        pairs = line_dedup.align(x, y)
-        assert all(x[i] == y[j] for i, j in pairs)
-        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
-    assert line_dedup.align([1, 2, 3, 4], [0, 2, 3, 9, 4]) == [(1, 1), (2, 2), (3, 4)]
+def repeated_words(docs, size):
+    """doc_id -> whether each word stands in a window that an earlier document has; by comparing all windows."""
+    seen, out = set(), {}
+    for key in sorted(docs):
+        w = docs[key].split()
+        windows = [tuple(w[i : i + size]) for i in range(len(w) - size + 1)]
+        gone = {i + k for i, x in enumerate(windows) if x in seen for k in range(size)}
+        out[key] = [x for i, x in enumerate(w) if i not in gone]
+        seen |= set(windows)
+    return out
+
+
+@pytest.mark.parametrize("size", [1, 4, 9])
+def test_every_repeated_window_goes(spark, size):
+    """Made-up texts of few words, full of repeats at all places."""
+    r = random.Random(size)
+    pool = [[r.choice("abcdefgh") + r.choice("xyz") for _ in range(r.randrange(3, 25))] for _ in range(40)]
+    docs = {k: " ".join(w for _ in range(r.randrange(6)) for w in r.choice(pool)[r.randrange(3) :]) for k in range(150)}
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(3), min_words=size).collect()
+    assert {x.doc_id: x.text.split() for x in got} == repeated_words(docs, size)
+
+
+def texts_left(spark, rows):
+    return {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+
+def test_passage_inside_longer_lines(spark):
+    """Made-up texts: the passage starts and ends in the middle of a line."""
+    half = [" ".join(f"p{k}.{i}" for i in range(30)) for k in range(2)]
+    got = texts_left(spark, [(1, f"é one {' '.join(half)} two"), (2, f"x\nü three {' '.join(half)} four\ny"), (3, f"a {half[1]}\n{half[0]} b"), (4, f"c {half[1]}\n{half[0]} d")])
+    assert got[2] == "x\nü three four\ny" and got[4] == "c \nd" and got[1].startswith("é one p0.0") and got[3].endswith("b")
 
 
 def test_passages_leave_later_documents(spark):
