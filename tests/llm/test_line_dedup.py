@@ -38,6 +38,13 @@ def test_passage_inside_longer_lines(spark):
     assert got[2] == "x\nü three four\ny" and got[4] == "c \nd" and got[1].startswith("é one p0.0") and got[3].endswith("b")
 
 
+def test_passage_that_stands_twice(spark):
+    """Made-up texts: the later document has the passage twice, away from its start and end."""
+    passage = "\n".join(" ".join(f"p{k}.{i}" for i in range(20)) for k in range(3))
+    got = texts_left(spark, [(1, f"a\n{passage}\nb"), (2, f"a2\n{passage}\nd\n{passage}\ne")])
+    assert got[2] == "a2\nd\ne"
+
+
 def test_passages_leave_later_documents(spark):
     """Made-up documents: a long passage in many places, a moved one, and short common lines."""
     line = lambda k: " ".join(f"w{k}.{i}" for i in range(20))
