@@ -45,6 +45,14 @@ def test_passage_that_stands_twice(spark):
     assert got[2] == "a2\nd\ne"
 
 
+def test_passage_of_frequent_lines(spark):
+    """Made-up texts: each line of the passage occurs first in a document of its own, and in many others."""
+    lines = [" ".join(f"p{k}.{i}" for i in range(20)) for k in range(3)]
+    rows = [(10 * k + n, f"start {k} {n}\n{line}\nend {k} {n}") for k, line in enumerate(lines) for n in range(10)]
+    got = texts_left(spark, [*rows, (100, "\n".join(["a", *lines, "b"])), (101, "\n".join(["c", *lines, "d"]))])
+    assert got[101] == "c\nd" and all(got[k] == text for k, text in rows)
+
+
 def test_passages_leave_later_documents(spark):
     """Made-up documents: a long passage in many places, a moved one, and short common lines."""
     line = lambda k: " ".join(f"w{k}.{i}" for i in range(20))
