@@ -32,8 +32,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of similar texts."""
-    dropped = jaccard_join.similar_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
+    """Keep one document, that with the smallest id, of each group of texts that share 80 percent of their five-word shingles."""
+    dropped = jaccard_join.similar_groups(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
