@@ -12,8 +12,6 @@ from gudang.llm.text import crc32_remainder, words
 from gudang.session import work_folder
 
 FOLDS = 5
-# Labelled documents whose text counts as trusted, at most.
-TRUSTED_ROWS = 50_000
 # The end-of-document id of the tokenizer below.
 SEPARATOR = 49407
 CAPTURE_DATE = "2024-01-01T00:00:00Z"
@@ -49,13 +47,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its plain counts and the verdict of the quality rules.
 
-    Trusted text is that of the first ``TRUSTED_ROWS`` documents, in an order
-    by hash, that are labelled as good.
+    Trusted text is that of all documents that are labelled as good.
     """
     documents = _table(spark, tables_dir, "documents")
-    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    some = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS).withColumn("good", F.lit(True))
-    marked = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id", "left")
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    marked = documents.select("doc_id", "text").join(good, "doc_id", "left")
     return quality_rules.judge(documents, quality_rules.log_ratios(marked, F.col("good")))
 
 

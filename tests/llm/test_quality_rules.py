@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from gudang.llm import quality_rules
+from gudang.llm import quality_rules, queries
 from tests.conftest import data_dir
 from tests.llm.text_rules import words
 
@@ -37,3 +37,13 @@ def test_verdicts(spark):
     got = sorted((r.doc_id, r.base_failed, r.kept) for r in quality_rules.judge(docs, ratios).collect())
     assert got == [(1, False, True), (1, False, True), (2, False, False), (3, True, False), (4, True, False), (5, True, False)]
     assert quality_rules.judge(docs.limit(0), quality_rules.log_ratios(docs.limit(0), F.lit(True))).count() == 0
+
+
+def test_all_good_documents_are_trusted(spark, tmp_path, monkeypatch):
+    """Made-up documents, all labelled as good, some twice."""
+    ids, trusted = spark.range(60_000).withColumnRenamed("id", "doc_id"), []
+    ids.withColumn("text", F.lit("a b c")).write.parquet(f"{tmp_path}/documents.parquet")
+    ids.union(ids.limit(5)).withColumn("quality", F.lit(1)).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(quality_rules, "log_ratios", lambda marked, good: trusted.append(marked.where(good).count()) or [0.0] * quality_rules.CELLS)
+    assert queries.quality_rule_verdicts(spark, str(tmp_path)).count() == 60_000
+    assert trusted == [60_000]
