@@ -74,7 +74,7 @@ class Warehouse:
             df = read_table(spark, tables_dir, name)
             df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(wh.path(name))
         log = read_table(spark, tables_dir, "upload_log").withColumn("load_run", F.lit("initial"))
-        log.coalesce(1).write.mode("overwrite").partitionBy("load_run").parquet(wh.path("upload_log"))
+        log.write.mode("overwrite").partitionBy("load_run").parquet(wh.path("upload_log"))
         return wh
 
 
@@ -252,7 +252,7 @@ def _publish(wh: Warehouse, run_id: str) -> None:
     log = staged("upload_log").select(*[f.name for f in SCHEMAS["upload_log"].fields]).withColumn(
         "load_run", F.lit(run_id)
     )
-    log.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "load_run"
     ).parquet(wh.path("upload_log"))
     ids = [r.request_id for r in spark.read.parquet(wh.path("_runs")).where(
