@@ -38,14 +38,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Use documents as often as their source's share asks for, in training order."""
+    """Use documents as often as their source's share asks for, in training order; ``position`` is added, the time of each use."""
     sized = docs.select("source", F.size(words(F.col("text"))).cast("long").alias("size"), F.struct(*docs.columns).alias("document"))
-    return mixing.in_training_order(mixing.mix(sized)).select("document.*")
+    return mixing.in_training_order(mixing.mix(sized)).select("document.*", "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file()))
+    """Place every piece of every document in a training sequence; sequences are numbered in training order."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_file(), position="position"), position="position")
 
 
 STAGES = [

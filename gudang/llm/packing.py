@@ -29,12 +29,13 @@ EXCHANGES = 2
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", length: int = LENGTH) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", length: int = LENGTH, position: str | None = None) -> DataFrame:
     """Encode every text, add the end id and cut what is longer than a sequence.
 
     ``tokenizer`` is a file that every executor can read.  A null text has
-    only the end id.
+    only the end id.  Pieces keep the column ``position``, if one is named.
     """
+    extra = [position] if position else []
 
     def encode(batches):
         model = BatchTokenizer(tokenizer)
@@ -47,12 +48,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", lengt
                     for k, start in enumerate(range(0, len(own), length)):
                         piece = own[start : start + length]
                         rows.append((key, k, start, len(piece), zlib.crc32(piece.tobytes())))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+                if extra:
+                    pieces = -(-(np.diff(ends) + 1) // length)
+                    columns.append(batch.column(2).take(pa.array(np.repeat(np.arange(batch.num_rows), pieces))))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", *extra])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).mapInArrow(encode, PIECE)
+    own = documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text"), *[F.col(c).cast("double") for c in extra])
+    return own.mapInArrow(encode, ", ".join([PIECE, *[f"{c} double" for c in extra]]))
 
 
 def lower_bound(lengths: np.ndarray, capacity: int = LENGTH) -> int:
@@ -103,11 +106,15 @@ def best_fit(lengths: np.ndarray, capacity: int = LENGTH) -> tuple[np.ndarray, n
     return bins, offsets, used
 
 
-def pack(pieces: DataFrame, length: int = LENGTH, exchanges: int = EXCHANGES) -> DataFrame:
+def pack(pieces: DataFrame, length: int = LENGTH, exchanges: int = EXCHANGES, position: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces no longer than a sequence.
 
     Sequences are filled without gaps from offset 0.  Every row is placed
     once; repeated rows are placed like others.
+
+    ``position`` names a column of times from 0 to 1, spread about evenly.
+    Pieces of a range of times are then packed together, and sequences are
+    numbered by time: by range, and within it by the mean of their pieces.
     """
     spark = pieces.sparkSession
     folder = work_folder(spark, "packing")
@@ -118,6 +125,9 @@ def pack(pieces: DataFrame, length: int = LENGTH, exchanges: int = EXCHANGES) ->
         bins, offsets, used = best_fit(sizes, length)
         gap = used - lower_bound(sizes, length)
         first = group.column("group")[0].as_py() << 32
+        if position:
+            mean = np.bincount(bins, group.column(position).to_numpy()) / np.bincount(bins)
+            bins = np.argsort(np.argsort(mean, kind="stable"))[bins]
         out = group.drop_columns(["group"])
         for name, values in (("sequence_id", bins + first), ("offset", offsets), ("gap", np.full(len(bins), gap))):
             out = out.append_column(name, pa.array(values, pa.int64()))
@@ -125,11 +135,18 @@ def pack(pieces: DataFrame, length: int = LENGTH, exchanges: int = EXCHANGES) ->
 
     pieces.write.parquet(f"{folder}/pieces")
     rest, done, next_group = spark.read.parquet(f"{folder}/pieces"), [], 0
+    ranges = 0
     for turn in range(exchanges + 1):
         groups = -(-rest.count() // GROUP_PIECES)
         if not groups:
             break
-        deal = F.pmod(F.xxhash64(F.lit(turn), *pieces.columns), F.lit(groups)) + next_group
+        if position:
+            # Every other turn moves the ranges by half, so that neighbours exchange pieces.
+            ranges, moved = ranges or groups, turn % 2
+            groups = ranges
+            deal = (2 * F.floor(F.col(position) * ranges + moved / 2) + 1 - moved) * (exchanges + 1) + turn
+        else:
+            deal = F.pmod(F.xxhash64(F.lit(turn), *pieces.columns), F.lit(groups)) + next_group
         packed = rest.withColumn("group", deal).groupBy("group").applyInArrow(fill, ", ".join([*kept, "sequence_id long", "offset long", "gap long"]))
         packed.write.parquet(f"{folder}/packed{turn}")
         packed = spark.read.parquet(f"{folder}/packed{turn}")

@@ -7,3 +7,15 @@ def test_near_copies_share_five_words(spark):
     one, two = [*words[:25], "x", *words[26:]], [*words[:15], "y", *words[16:35], "z", *words[36:]]
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, one, two))], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
+def test_packing_keeps_training_order(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf0001)
+    packed = corpus_pipeline.pack_sequences(spark, mixed, sf0001).where("piece = 0").collect()
+    assert sorted((r.doc_id, r.position) for r in packed) == sorted((r.doc_id, r.position) for r in mixed.collect())
+    times = {}
+    for r in corpus_pipeline.pack_sequences(spark, mixed, sf0001).collect():
+        times.setdefault(r.sequence_id, []).append(r.position)
+    means = [sum(times[k]) / len(times[k]) for k in sorted(times)]
+    assert len(means) > 5 and all(a <= b + 1e-9 for a, b in zip(means, means[1:]))

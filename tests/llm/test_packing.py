@@ -68,3 +68,18 @@ def test_token_files_give_every_count(spark):
     for size in (1, 3, 7, 1000):
         counts = token_files.count_tokens(places, f"{folder}/ids", 49407, block_ids=size)
         assert {r.doc_id: r.n_tokens for r in places.join(counts, ["file", "place"]).collect()} == want
+
+
+def test_sequences_follow_positions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    r = np.random.default_rng(2)
+    rows = [(i, int(n), i / 2000) for i, n in enumerate(r.integers(1, 60, 2000))]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, position double").repartition(4)
+    packed = packing.pack(pieces, 100, position="position").collect()
+    assert sorted(p.doc_id for p in packed) == list(range(2000))
+    sequences = defaultdict(list)
+    for p in packed:
+        sequences[p.sequence_id].append(p)
+    assert all(sum(p.length for p in s) <= 100 and len({p.offset for p in s}) == len(s) for s in sequences.values())
+    means = [np.mean([p.position for p in sequences[k]]) for k in sorted(sequences)]
+    assert np.corrcoef(means, np.arange(len(means)))[0, 1] > 0.98
