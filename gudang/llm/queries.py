@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gudang.llm import exact_dedup, jaccard_join, language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, token_files, warc
+from gudang.llm import exact_dedup, jaccard_join, language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, token_files, vector_codes, warc
 from gudang.llm.text import crc32_remainder, words
 from gudang.session import work_folder
 
@@ -91,3 +91,16 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with how much of it the training mix takes, and when."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
     return mixing.mix(documents).select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every complete vector with its short code, its error, and the error of all vectors with its label."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    path = f"{work_folder(spark, 'vector-codes')}/codes"
+    vector_codes.encode(vectors, codebooks, columns=("vec_id", "label")).write.parquet(path)
+    coded = spark.read.parquet(path)
+    errors = coded.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
+    )
