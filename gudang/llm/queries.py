@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gudang.llm import exact_dedup, jaccard_join, language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, token_files, vector_codes, warc
+from gudang.llm import exact_dedup, jaccard_join, language_model, line_dedup, manifest, mixing, packing, quality_classifier, quality_rules, token_files, vector_codes, warc
 from gudang.llm.text import crc32_remainder, words
 from gudang.session import work_folder
 
@@ -104,3 +104,9 @@ def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.join(errors, F.col("label").eqNullSafe(F.col("name"))).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
     )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its proof in a manifest of the corpus; an audit alters the length of one in seven."""
+    longer = F.when(manifest.altered(F.col("doc_id")), F.col("n_chars").cast("long") + 1).otherwise(F.col("n_chars").cast("long"))
+    return manifest.prove(_table(spark, tables_dir, "documents"), "lang", ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": longer})
