@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gudang.llm import exact_dedup, jaccard_join, language_model, line_dedup, manifest, mixing, packing, quality_classifier, quality_rules, token_files, vector_codes, warc
+from gudang.llm import exact_dedup, jaccard_join, language_id, language_model, line_dedup, manifest, mixing, packing, quality_classifier, quality_rules, token_files, vector_codes, warc
 from gudang.llm.text import crc32_remainder, words
 from gudang.session import work_folder
 
 FOLDS = 5
+LANGUAGE_FOLDS = 4
 # The end-of-document id of the tokenizer below.
 SEPARATOR = 49407
 CAPTURE_DATE = "2024-01-01T00:00:00Z"
@@ -110,3 +111,11 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its proof in a manifest of the corpus; an audit alters the length of one in seven."""
     longer = F.when(manifest.altered(F.col("doc_id")), F.col("n_chars").cast("long") + 1).otherwise(F.col("n_chars").cast("long"))
     return manifest.prove(_table(spark, tables_dir, "documents"), "lang", ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": longer})
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its predicted language; a quarter of the documents is never learnt from."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = crc32_remainder(F.col("doc_id"), LANGUAGE_FOLDS) == 2
+    learnt = language_id.train(documents.where(~held_out))
+    return language_id.identify(documents, *learnt).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
