@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "gudang", master: str | None = None) -> SparkSession:
@@ -56,3 +57,32 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """A ``file:`` URI as a plain local path (other paths are returned unchanged)."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold inside a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def store(df: DataFrame, path: str, batch_rows: int = 1000) -> DataFrame:
+    """Write one step's table and read it back, which cuts its lineage.
+
+    Spark deletes the step's shuffle files as soon as the table is complete,
+    so that a job of many steps holds only those of one.  Python functions in
+    the step get ``batch_rows`` rows at a time; give fewer if rows are large.
+    """
+    spark = df.sparkSession
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        df.write.parquet(path)
+    return spark.read.parquet(path)
