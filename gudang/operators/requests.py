@@ -62,12 +62,17 @@ def ordered_requests(upload_requests: DataFrame) -> DataFrame:
     """Requests with ``seq``: processing order by requested_at, then request_id.
 
     One global window over the queue, which holds one row per submitted file.
+    A request whose ``file_error`` (an optional column) says why its file
+    can't be read isn't ``ok``.
     """
+    error = F.col("file_error") if "file_error" in upload_requests.columns else F.lit(None)
     order = Window.orderBy(F.col("requested_at").asc(), F.col("request_id").asc())
     return require_columns(upload_requests).join(
-        upload_requests.select("request_id", "uploaded_by", "requested_at", "stock_date", "header"),
+        upload_requests.select(
+            "request_id", "uploaded_by", "requested_at", "stock_date", "header", error.cast("string").alias("file_error")
+        ),
         "request_id",
-    ).withColumn("seq", F.row_number().over(order))
+    ).withColumns({"seq": F.row_number().over(order), "ok": F.col("ok") & F.col("file_error").isNull()})
 
 
 def file_validity(upload_requests: DataFrame, upload_type: str) -> DataFrame:

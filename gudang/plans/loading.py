@@ -8,6 +8,7 @@ Layout of a warehouse folder::
     upload_log/load_run=.../                   one partition per load run (append only)
     _runs/run_id=.../state=staged|published/   request ids of each run
     _staging/<run_id>/...                      a run's computed tables
+    _base                                      where the tables lie that the warehouse began with
 
 A run takes the pending requests (not yet published), computes every
 table it changes from the current warehouse, writes them under
@@ -26,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ from gudang.operators import merges as MG
 from gudang.operators.requests import ordered_requests, snapshot_dates
 from gudang.plans.periods import FALLBACK_SNAPSHOT_DATE
 from gudang.session import work_folder
-from gudang.sources.tables import SCHEMAS, Tables, path_exists, read_table
+from gudang.sources.tables import SCHEMAS, Tables, empty_table, path_exists, read_table, table_path
 
 PARTITION_OF = {"fact_sales": "sale_date", "fact_stock": "stock_date", "upload_log": "load_run"}
 
@@ -46,16 +48,45 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        base = self.path("_base")
+        self.base = spark.read.text(base).first()[0] if path_exists(spark, base) else None
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def has(self, name: str) -> bool:
+        """Whether a table is stored, in this folder or where the warehouse began."""
+        return path_exists(self.spark, self.path(name)) or bool(
+            self.base and path_exists(self.spark, table_path(self.spark, self.base, name))
+        )
+
     def read(self, name: str) -> DataFrame:
+        """A table as it is now.
+
+        Dimensions are whole in this folder once a load has written them.
+        Facts of days that no load has touched, and the log from before, are
+        read from where they are.
+        """
         path = self.path(name)
+        first = read_table(self.spark, self.base, name) if self.base else empty_table(self.spark, name)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return df.select(*[f.name for f in SCHEMAS[name].fields])
+            return first
+        own = self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
+        if not self.base or name.startswith("dim_"):
+            return own
+        if name in ("fact_sales", "fact_stock"):
+            days = _collect_dates(own, PARTITION_OF[name])
+            first = first.where(~F.col(PARTITION_OF[name]).isin(days)) if days else first
+        return first.unionByName(own)
+
+    def log_with_runs(self) -> DataFrame:
+        """The upload log with ``load_run``, null for rows from before the first load."""
+        parts = []
+        if self.base:
+            parts.append(read_table(self.spark, self.base, "upload_log").withColumn("load_run", F.lit(None).cast("string")))
+        if path_exists(self.spark, self.path("upload_log")):
+            parts.append(self.spark.read.parquet(self.path("upload_log")).select(*SCHEMAS["upload_log"].names, "load_run"))
+        return reduce(DataFrame.unionByName, parts)
 
     def runs(self) -> DataFrame:
         path = self.path("_runs")
@@ -65,17 +96,13 @@ class Warehouse:
 
     @classmethod
     def create_from(cls, spark: SparkSession, tables_dir: str, root: str) -> "Warehouse":
-        """Copy the stored tables of ``tables_dir`` into a new warehouse folder."""
-        wh = cls(spark, root)
-        for name in ("dim_store", "dim_brand"):
-            read_table(spark, tables_dir, name).write.mode("overwrite").parquet(wh.path(name))
-        for name in ("fact_sales", "fact_stock"):
-            part = PARTITION_OF[name]
-            df = read_table(spark, tables_dir, name)
-            df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(wh.path(name))
-        log = read_table(spark, tables_dir, "upload_log").withColumn("load_run", F.lit("initial"))
-        log.write.mode("overwrite").partitionBy("load_run").parquet(wh.path("upload_log"))
-        return wh
+        """A new warehouse that begins with the stored tables of ``tables_dir``.
+
+        Nothing is copied: loads write what they change to ``root`` and leave
+        the tables where they are.
+        """
+        spark.createDataFrame([(tables_dir,)], "value string").coalesce(1).write.text(os.path.join(root, "_base"))
+        return cls(spark, root)
 
 
 def _collect_dates(df: DataFrame, col: str) -> list:
@@ -196,9 +223,10 @@ def plan_run(
             F.when(F.col("ok"), F.coalesce("rows_updated", F.lit(0))).otherwise(0).cast("bigint").alias("rows_updated"),
             F.when(F.col("upload_type") == "stock", F.col("snapshot_date"))
             .when(F.col("ok"), F.col("newest_date")).alias("upload_date"),
-            F.when(~F.col("ok"), F.concat(F.lit("Missing required columns: "), F.array_join("missing", ", "))).alias(
-                "error_message"
-            ),
+            F.when(
+                ~F.col("ok"),
+                F.coalesce("file_error", F.concat(F.lit("Missing required columns: "), F.array_join("missing", ", "))),
+            ).alias("error_message"),
         )
     )
     out["upload_log"] = MG.next_ids(log, max_ids["upload_log"], ["seq"]).withColumn("uploaded_at", ts)
@@ -359,7 +387,7 @@ def staged_table(wh: Warehouse, run_ids: list, name: str) -> DataFrame:
 # Jobs: load the queue of a folder of tables into a new warehouse.
 
 def load_folder(spark: SparkSession, tables_dir: str, upload_types=("sales", "stock")):
-    """Copy the folder's warehouse tables to a new warehouse and load its queue."""
+    """Load the folder's queue into a new warehouse that begins with the folder's tables."""
     t = Tables(spark, tables_dir)
     wh = Warehouse.create_from(spark, tables_dir, work_folder(spark, "warehouse"))
     run_ids = process_queue(spark, wh, t.upload_requests, t.sales_extract, t.stock_extract, upload_types=upload_types)
@@ -383,10 +411,9 @@ def process_upload_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, _ = load_folder(spark, tables_dir)
-    log = wh.spark.read.parquet(wh.path("upload_log"))
-    return log.select(
+    return wh.log_with_runs().select(
         "upload_type", "file_name", "upload_date", "uploaded_by", "rows_inserted", "rows_updated", "status",
-        "error_message", (F.col("load_run") != "initial").alias("is_new"),
+        "error_message", F.coalesce(F.col("load_run") != "initial", F.lit(False)).alias("is_new"),
     )
 
 
@@ -443,10 +470,10 @@ def evolve_tables(wh: Warehouse) -> DataFrame:
     """
     spark = wh.spark
     for name in ("dim_store", "dim_brand"):
-        if not path_exists(spark, wh.path(name)):
+        if not wh.has(name):
             spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(wh.path(name))
     for name in ("fact_sales", "fact_stock", "upload_log"):
-        if not path_exists(spark, wh.path(name)):
+        if not wh.has(name):
             part = PARTITION_OF[name]
             empty = spark.createDataFrame([], SCHEMAS[name])
             if part not in empty.columns:
@@ -467,7 +494,7 @@ def evolve_tables(wh: Warehouse) -> DataFrame:
 
 
 def evolve_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy a folder's warehouse and bring its stock facts to the current schema."""
+    """Bring the stock facts of a folder's warehouse to the current schema."""
     wh = Warehouse.create_from(spark, tables_dir, work_folder(spark, "evolve"))
     return evolve_tables(wh)
 
@@ -517,13 +544,14 @@ def daily_refresh(
     fact_sales, fact_stock = wh.read("fact_sales"), wh.read("fact_stock")
     dates = analytics.latest_dates(fact_sales, fact_stock, today or TODAY).first()
     d = dates.latest_sale_date
-    k = dates.latest_stock_date or d
+    newest = dates.latest_stock_date
+    k = newest or d
     dashboard.publish_reports(
         fact_sales, fact_stock, wh.read("dim_store"), wh.read("dim_brand"), d, k, out_dir, require_snapshot=False
     )
     report = brand_report.brand_report(fact_sales, fact_stock, wh.read("dim_brand"), d, k)
     return report.select(
-        F.lit(d).cast("date").alias("report_date"), F.lit(k).cast("date").alias("snapshot_date"), *report.columns
+        F.lit(d).cast("date").alias("report_date"), F.lit(newest).cast("date").alias("snapshot_date"), *report.columns
     )
 
 

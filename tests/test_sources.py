@@ -112,3 +112,11 @@ def test_unreachable_table_is_not_empty(spark):
 
 def test_file_addresses_and_paths_read_alike(spark, sf0001):
     assert read_table(spark, f"file:{sf0001}", "dim_store").count() == read_table(spark, sf0001, "dim_store").count() > 0
+
+
+def test_line_breaks_in_every_record_and_a_long_header(spark, tmp_path):
+    header = [f"long\nname {i}" for i in range(3)] + ["BRAND", "SUB"]
+    quoted = lambda cells: ",".join(f'"{c}"' for c in cells)
+    (tmp_path / "a.csv").write_text(quoted(header) + "\n" + quoted(["x\ny", "", "z\n", "asus\n", "last"]) + "\n\n")
+    rows = scan_csv_folder(spark, str(tmp_path), {"BRAND": "brand", "SUB": "sub"}).collect()
+    assert [(r.source_row, r.brand, r.sub) for r in rows] == [(1, "asus\n", "last")]
