@@ -60,8 +60,8 @@ def clean_sales_lines(sales_extract: DataFrame, keyword: str = CATEGORY_KEYWORD)
     return typed_sales_lines(distinct_lines(sales_extract, SALES_LINE_COLUMNS), keyword)
 
 
-def typed_sales_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
-    """The same for lines that may hold copies; copies stay equal."""
+def typed_sales_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The same for lines that may hold copies; copies stay equal.  Columns in ``extra`` are kept as they are."""
     laptop = contains_keyword(trim_ws("main_category"), keyword) & contains_keyword(
         trim_ws("sub_category"), keyword
     )
@@ -80,6 +80,7 @@ def typed_sales_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD) -> Data
         trim_ws("product_code").alias("product_code"),
         F.col("date_text").alias("raw_date"),
         F.col("id_store").alias("raw_store"),
+        *extra,
     )
     return typed.withColumn(
         "kept", F.col("laptop") & F.col("sale_date").isNotNull() & F.col("id_store").isNotNull()
@@ -132,13 +133,13 @@ def typed_stock_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD) -> Data
     )
 
 
-def kept_sales_lines(sales_extract: DataFrame, upload_requests: DataFrame | None) -> DataFrame:
+def kept_sales_lines(sales_extract: DataFrame, upload_requests: DataFrame | None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Lines a sales load keeps: valid files, laptop category, date and store parsed.
 
     Without ``upload_requests`` no file is dropped for its header.
     """
     # Only lines that stay are shuffled to remove their copies.
-    lines = distinct_lines(typed_sales_lines(sales_extract).where("kept"))
+    lines = distinct_lines(typed_sales_lines(sales_extract, extra=extra).where("kept"))
     if upload_requests is None:
         return lines
     return drop_invalid_files(lines, upload_requests, "sales")

@@ -65,7 +65,8 @@ class Warehouse:
 
         Dimensions are whole in this folder once a load has written them.
         Facts of days that no load has touched, and the log from before, are
-        read from where they are.
+        read from where they are.  A day that has lost all its facts is stored
+        as one row without id, so that none of an earlier time show.
         """
         path = self.path(name)
         first = read_table(self.spark, self.base, name) if self.base else empty_table(self.spark, name)
@@ -77,6 +78,7 @@ class Warehouse:
         if name in ("fact_sales", "fact_stock"):
             days = _collect_dates(own, PARTITION_OF[name])
             first = first.where(~F.col(PARTITION_OF[name]).isin(days)) if days else first
+            own = own.where("id is not null")
         return first.unionByName(own)
 
     def log_with_runs(self) -> DataFrame:
