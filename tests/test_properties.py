@@ -38,7 +38,9 @@ def test_shop_and_brand_totals_agree_before_rounding(spark):
 def test_batches_do_not_depend_on_partitioning(spark):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     t = Tables(spark, tables_dir)
-    base = C.prepare_sales_batch(t.sales_extract, t.upload_requests)
+    rows = lambda batch: sorted(map(str, batch.collect()))
+    base = rows(C.prepare_sales_batch(t.sales_extract, t.upload_requests))
+    assert base
     for n in (1, 7, 31):
         shuffled = C.prepare_sales_batch(t.sales_extract.repartition(n, F.rand(n)), t.upload_requests)
-        assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+        assert rows(shuffled) == base
