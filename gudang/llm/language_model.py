@@ -20,16 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gudang.llm.memory import frugal, frugal_group, frugal_pair
 from gudang.llm.shingles import mix
 from gudang.llm.text import crc32_remainder, lower_ascii, word_hashes
-from gudang.session import work_folder
+from gudang.session import store, work_folder
 
 FOLDS = 5
 HELD_OUT = 1
 # Tokens of a chunk, about; a longer document is a chunk of its own.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 3 << 18
 # Distinct tokens and pairs that one task sums up, about.
-BUCKET_KEYS = 2 << 20
+BUCKET_KEYS = 1 << 20
 # Steps of expectation-maximisation.
 STEPS = 50
 
@@ -42,6 +43,7 @@ _CHUNK = "chunk long, part int, docs array<long>, held array<boolean>, ends arra
 def _chunks(documents: DataFrame) -> DataFrame:
     """Chunks of documents of one part: their distinct tokens, and each document's tokens as places among these."""
 
+    @frugal
     def cut(batches):
         number = TaskContext.get().partitionId() << 32
         waiting: dict[int, list] = {TRAIN: [], TUNE: [], SKIP: []}
@@ -113,10 +115,12 @@ def _count(chunks: DataFrame, buckets: int) -> DataFrame:
     """For each chunk and bucket the corpus counts of the chunk's keys, in order of the keys.
 
     ``fit`` leaves out the part set aside for the weights, ``train`` has it.
+    Only chunks of that part need ``fit``; others have null.
     A row without a chunk holds each bucket's number of types.
     """
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
+    @frugal
     def ask(batches):
         for batch in batches:
             for row in _rows(batch):
@@ -130,18 +134,22 @@ def _count(chunks: DataFrame, buckets: int) -> DataFrame:
                     [pa.array(used), pa.array([row["chunk"]] * len(used)), pa.array([row["part"]] * len(used), pa.int32()), *lists], ["bucket", "chunk", "part", "keys", "counts"]
                 )
 
+    @frugal_group
     def add(group: pa.Table) -> pa.Table:
         rows = list(_rows(group.combine_chunks()))
-        keys = np.concatenate([r["keys"] for r in rows]).view(np.uint64)
-        counts = np.concatenate([r["counts"] for r in rows])
-        fit = np.concatenate([r["counts"] * (r["part"] == TRAIN) for r in rows])
-        known, at = np.unique(keys, return_inverse=True)
-        train, fit = (np.bincount(at, c, len(known)).astype(np.int64) for c in (counts, fit))
-        ends = np.cumsum([len(r["keys"]) for r in rows])[:-1]
+        known, at = np.unique(np.concatenate([r["keys"] for r in rows]).view(np.uint64), return_inverse=True)
+        ends = np.cumsum([0, *(len(r["keys"]) for r in rows)])
+        fit, train = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+        for r, start, end in zip(rows, ends[:-1], ends[1:]):
+            # A chunk has each key once.
+            train[at[start:end]] += r["counts"]
+            if r["part"] == TRAIN:
+                fit[at[start:end]] += r["counts"]
         single = (known % 2 == 0) & (known != START)
-        totals = [np.array([np.count_nonzero(c[single]), c[single].sum()]) for c in (fit, train)]
-        columns = [[r[c] for r in rows] + [None] for c in ("chunk", "part")] + [[rows[0]["bucket"]] * (len(rows) + 1)]
-        columns += [np.split(c[at], ends) + [total] for c, total in zip((fit, train), totals)]
+        fits, trains = ([np.array([np.count_nonzero(c[single]), c[single].sum()])] for c in (fit, train))
+        fits = [fit[at[start:end]] if r["part"] == TUNE else None for r, start, end in zip(rows, ends[:-1], ends[1:])] + fits
+        trains = [train[at[start:end]] for start, end in zip(ends[:-1], ends[1:])] + trains
+        columns = [[r[c] for r in rows] + [None] for c in ("chunk", "part")] + [[rows[0]["bucket"]] * (len(rows) + 1), fits, trains]
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["chunk", "part", "bucket", "fit", "train"])
 
@@ -193,14 +201,13 @@ def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     spark = documents.sparkSession
     folder = work_folder(spark, "language-model")
     own = documents.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text"))
-    _chunks(own).write.parquet(f"{folder}/chunks")
-    chunks = spark.read.parquet(f"{folder}/chunks")
+    chunks = store(_chunks(own), f"{folder}/chunks")
     tokens = chunks.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    _count(chunks, 1 + tokens // BUCKET_KEYS).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
+    counts = store(_count(chunks, 1 + tokens // BUCKET_KEYS), f"{folder}/counts", batch_rows=4)
     totals = counts.where("chunk is null").agg(*[F.sum(F.col(c)[i]) for c in ("fit", "train") for i in (0, 1)]).first()
     fit_types, fit_total, types, total = (int(x or 0) for x in totals)
 
+    @frugal_pair
     def tune(left: pa.Table, right: pa.Table) -> pa.Table:
         """How many tokens have which estimates, in steps of a quarter of a power of two."""
         (row,) = _rows(left.combine_chunks())
@@ -210,6 +217,7 @@ def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
         cells, n = np.unique(np.stack([bucket, *steps]), axis=1, return_counts=True)
         return pa.table([*cells, n], ["bucket", "pair", "single", "n"])
 
+    @frugal_pair
     def apply(left: pa.Table, right: pa.Table) -> pa.Table:
         (row,) = _rows(left.combine_chunks())
         parts, bucket, known = _estimates(row, right.combine_chunks(), "train", types, total)
