@@ -52,7 +52,8 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = _table(spark, tables_dir, "documents")
     good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = documents.select("doc_id", "text").join(good, "doc_id", "left")
+    # A hash join of even parts at every size; the table of labels grows with the corpus.
+    marked = documents.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left")
     return quality_rules.judge(documents, quality_rules.log_ratios(marked, F.col("good")))
 
 
