@@ -21,13 +21,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gudang.llm import shingles
+from gudang.llm.memory import frugal, frugal_group
 from gudang.llm.text import lower_ascii, word_hashes
 from gudang.operators.graph import components
-from gudang.session import work_folder
+from gudang.session import discard, store, work_folder
 
 WIDTH = 4
 PERCENT = 85
@@ -101,6 +102,7 @@ class PrefixTree:
 def shingle_sets(documents: DataFrame, text: Column, width: int = WIDTH) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets, null for empty ones) and packed ``shingles``."""
 
+    @frugal
     def measure(batches):
         for batch in batches:
             values, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
@@ -134,6 +136,7 @@ def cell_frequencies(sets: DataFrame) -> np.ndarray:
     def read(counts):
         return np.frombuffer(counts, f"u{len(counts) // BLOCK_CELLS}").astype(np.int64)
 
+    @frugal
     def count(batches):
         total = np.zeros(shingles.CELLS, np.int64)
         for batch in batches:
@@ -163,6 +166,7 @@ def signature_rows(sets: DataFrame, percent: int) -> DataFrame:
     """A row for each document and signature; of equal sets in one task only the first has rows."""
     frequency = sets.sparkSession.sparkContext.broadcast(cell_frequencies(sets))
 
+    @frugal
     def sign(batches):
         seen = set()
         for batch in batches:
@@ -184,6 +188,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
     ``size`` is the set size of ``b``; ``sets`` has ``doc_id`` and packed ``shingles``.
     """
 
+    @frugal_group
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_pylist()
         asks = group.column("asks").to_pylist()
@@ -202,7 +207,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
     needed = dealt.select("a", "tree", F.col("b").alias("doc_id"), F.lit(False).alias("asks")).union(
         dealt.select("a", "tree", F.col("a").alias("doc_id"), F.lit(True).alias("asks")).distinct()
     )
-    return needed.join(sets, "doc_id").select("a", "tree", "doc_id", "asks", "shingles").groupBy("a", "tree").applyInArrow(compare, "a long, b long")
+    return needed.join(sets.hint("merge"), "doc_id").select("a", "tree", "doc_id", "asks", "shingles").groupBy("a", "tree").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -219,12 +224,13 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     """
     spark = documents.sparkSession
     folder = work_folder(spark, "similar-groups")
-    written = lambda df, name: (df.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
+    written = lambda df, name: store(df, f"{folder}/{name}")
 
     sets = written(shingle_sets(documents, F.col(text), width), "sets")
-    signed = written(signature_rows(sets, percent), "signed")
-    ends = signed.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
-    shared = written(signed.join(ends.select("mark", "first"), "mark"), "shared")
+    rows = written(sets.drop("shingles"), "rows")
+    same = Window.partitionBy("mark")
+    ends = {"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}
+    shared = written(signature_rows(sets, percent).withColumns(ends).where("first != last").drop("last"), "shared")
     enough = lambda size: F.least(F.lit(shingles.COMMON), F.ceil(percent * size / 100))
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
@@ -236,18 +242,23 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     to_first = written(with_first.where(F.col("count") >= enough(F.col("size"))).drop("count"), "to_first")
     links = written(compared(to_first, "first_ids"), "links")
 
-    grouped = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("mark", "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
+    by_document = shared.groupBy("doc_id", "size").agg(F.collect_list("mark").alias("marks"))
+    with_group = by_document.join(components(links).withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
+    grouped = with_group.select(F.explode("marks").alias("mark"), "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
     apart = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("mark")
     open_marks = written(grouped.join(apart, "mark"), "open")
     x, y = open_marks.alias("x"), open_marks.alias("y")
     # Sets whose sizes are too far apart can't be similar.
     near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
     meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near
-    pairs = x.join(y, meet).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size"), F.greatest("x.size", "y.size").alias("larger")).count()
+    pairs = x.join(y.hint("merge"), meet).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size"), F.greatest("x.size", "y.size").alias("larger")).count()
     across = pairs.where(F.col("count") >= enough(F.col("larger"))).select("a", "b", "size").join(to_first, ["a", "b"], "left_anti")
-    more = compared(written(across, "across"), "across_ids")
+    more = written(compared(written(across, "across"), "across_ids"), "more")
+    # What follows needs no shingles, and these tables are the largest.
+    for name in ("sets", "shared", "open"):
+        discard(spark, f"{folder}/{name}")
 
-    keys = sets.where("set_key is not null and doc_id is not null").select("doc_id", "set_key").distinct()
+    keys = rows.where("set_key is not null and doc_id is not null").select("doc_id", "set_key").distinct()
     equal = keys.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     of_doc = keys.join(equal, "set_key").select("doc_id", "first")
     found = links.union(more)
@@ -255,6 +266,6 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     several = of_doc.groupBy("doc_id").agg(F.collect_set("first").alias("all")).where(F.size("all") > 1)
     ends = ends.union(several.select(F.array_min("all").alias("x"), F.explode("all").alias("y")))
     groups = equal.join(components(ends, "x", "y"), F.col("node") == F.col("first"), "left").select("set_key", F.coalesce("component", "first").alias("component"))
-    return sets.join(groups, "set_key", "left").select(
+    return rows.join(groups, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
