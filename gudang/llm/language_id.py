@@ -20,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gudang.llm.memory import frugal
 from gudang.llm.tokens import slices
 
 UNKNOWN = "und"
-# Labelled documents to learn from at most, dealt evenly over the languages, and words of each.
+# Labelled documents to learn from at most, in all and of each language, and words of each document.
 MAX_ROWS = 4_000
+MAX_EACH = 1_000
 MAX_WORDS = 40
 # Units of the network in each direction.
 UNITS = 24
@@ -152,13 +154,14 @@ def _pieces(word: bytes) -> list[bytes]:
 def train(documents: DataFrame, language: str = "lang", text: str = "text") -> tuple[list[str], dict[str, np.ndarray]]:
     """Languages in order of their names and the weights learnt from documents that have one.
 
-    At most ``MAX_ROWS`` documents count, those first in an order by hash
-    within their language, as many of each language as there are; of each the
-    ``MAX_WORDS`` first distinct words in an order by hash.  Rows without
+    At most ``MAX_ROWS`` documents count, and ``MAX_EACH`` of one language:
+    those first in an order by hash, dealt evenly over the languages.  Of each
+    the ``MAX_WORDS`` first distinct words in an order by hash count.  Rows without
     language, text or letter are left out; without any row there is no
     language.
     """
 
+    @frugal
     def words_of(batches):
         for whole in batches:
             for batch in slices(whole, 0):
@@ -166,6 +169,7 @@ def train(documents: DataFrame, language: str = "lang", text: str = "text") -> t
                     chosen = sorted({p for w in set(found) for p in _pieces(w.encode()) if p}, key=lambda p: (crc32(p), p))[:MAX_WORDS]
                     yield pa.record_batch([batch.column(1)[i : i + 1], batch.column(2)[i : i + 1], pa.array([chosen], pa.list_(pa.binary()))], ["language", "order", "words"])
 
+    @frugal
     def fit(batches):
         rows = [row for batch in batches for row in batch.to_pylist()]
         names = sorted({r["language"] for r in rows if r["words"]})
@@ -178,7 +182,7 @@ def train(documents: DataFrame, language: str = "lang", text: str = "text") -> t
     own = documents.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null").where(F.col("text").rlike(r"\p{L}"))
     keyed = own.withColumn("order", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
-    keys = keyed.select("language", "order").withColumn("place", place).where(F.col("place") <= MAX_ROWS)
+    keys = keyed.select("language", "order").withColumn("place", place).where(F.col("place") <= MAX_EACH)
     chosen = keys.orderBy("place", "order", "language").limit(MAX_ROWS).select("language", "order").distinct()
     sample = keyed.join(F.broadcast(chosen), ["language", "order"], "left_semi").dropDuplicates(["language", "order"])
     words = sample.select("text", "language", "order").mapInArrow(words_of, "language string, order long, words array<binary>")
@@ -230,6 +234,7 @@ def identify(documents: DataFrame, languages: list[str], weights: dict[str, np.n
     """
     shared = documents.sparkSession.sparkContext.broadcast((languages, weights))
 
+    @frugal
     def apply(batches):
         names, learnt = shared.value
         network = Network(len(names))

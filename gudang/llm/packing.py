@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gudang.llm.memory import frugal
 from gudang.llm.tokens import BatchTokenizer, slices
-from gudang.session import work_folder
+from gudang.session import store, work_folder
 
 LENGTH = 4096
 END_ID = 1
@@ -37,6 +38,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", lengt
     """
     extra = [position] if position else []
 
+    @frugal
     def encode(batches):
         model = BatchTokenizer(tokenizer)
         for whole in batches:
@@ -133,8 +135,7 @@ def pack(pieces: DataFrame, length: int = LENGTH, exchanges: int = EXCHANGES, po
             out = out.append_column(name, pa.array(values, pa.int64()))
         return out
 
-    pieces.write.parquet(f"{folder}/pieces")
-    rest, done, next_group = spark.read.parquet(f"{folder}/pieces"), [], 0
+    rest, done, next_group = store(pieces, f"{folder}/pieces"), [], 0
     ranges = 0
     for turn in range(exchanges + 1):
         groups = -(-rest.count() // GROUP_PIECES)
@@ -148,8 +149,7 @@ def pack(pieces: DataFrame, length: int = LENGTH, exchanges: int = EXCHANGES, po
         else:
             deal = F.pmod(F.xxhash64(F.lit(turn), *pieces.columns), F.lit(groups)) + next_group
         packed = rest.withColumn("group", deal).groupBy("group").applyInArrow(fill, ", ".join([*kept, "sequence_id long", "offset long", "gap long"]))
-        packed.write.parquet(f"{folder}/packed{turn}")
-        packed = spark.read.parquet(f"{folder}/packed{turn}")
+        packed = store(packed, f"{folder}/packed{turn}")
         next_group += groups
         last = turn == exchanges or groups == 1
         done.append(packed if last else packed.where("gap = 0"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gudang.llm.memory import frugal
 from gudang.llm.shingles import mix
 from gudang.llm.text import words
 
@@ -82,6 +83,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str, text: str = "text
     or text are left out.  Without any row every score is one half.
     """
 
+    @frugal
     def featurise(batches):
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
@@ -91,6 +93,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str, text: str = "text
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int32())) for x in (both % CELLS, counts)]
                 yield pa.record_batch([batch.column(2), batch.column(3), *lists], ["order", "label", "cells", "counts"])
 
+    @frugal
     def learn(batches):
         learner, rows = Learner(), []
         for batch in batches:
@@ -119,6 +122,7 @@ def score(documents: DataFrame, weights: np.ndarray, text: str = "text", columns
     shared = documents.sparkSession.sparkContext.broadcast(weights)
     own = [c for c in columns if c != "score"]
 
+    @frugal
     def apply(batches):
         w = shared.value
         for whole in batches:
