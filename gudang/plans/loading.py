@@ -103,7 +103,7 @@ class Warehouse:
         Nothing is copied: loads write what they change to ``root`` and leave
         the tables where they are.
         """
-        spark.createDataFrame([(tables_dir,)], "value string").coalesce(1).write.text(os.path.join(root, "_base"))
+        spark.createDataFrame([(tables_dir,)], "value string").coalesce(1).write.mode("overwrite").text(os.path.join(root, "_base"))
         return cls(spark, root)
 
 
