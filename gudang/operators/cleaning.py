@@ -109,8 +109,8 @@ def clean_stock_lines(stock_extract: DataFrame, keyword: str = CATEGORY_KEYWORD)
     return typed_stock_lines(distinct_lines(stock_extract, STOCK_LINE_COLUMNS), keyword)
 
 
-def typed_stock_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD) -> DataFrame:
-    """The same for lines that may hold copies; copies stay equal."""
+def typed_stock_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The same for lines that may hold copies; copies stay equal.  Columns in ``extra`` are kept as they are."""
     lines = lines.withColumn("_product", collapse_ws("product_name"))
     bucket = stock_bucket("inventory_status")
     qty = parse_quantity("quantity")
@@ -126,6 +126,7 @@ def typed_stock_lines(lines: DataFrame, keyword: str = CATEGORY_KEYWORD) -> Data
         F.when(bucket == "new", qty).otherwise(0).cast("bigint").alias("new_units"),
         F.when(bucket == "error", qty).otherwise(0).cast("bigint").alias("error_units"),
         F.when(bucket == "demo", qty).otherwise(0).cast("bigint").alias("demo_units"),
+        *extra,
     )
     laptop = contains_keyword("main_category", keyword) & contains_keyword("sub_category", keyword)
     return typed.withColumn("laptop", laptop).withColumn(

@@ -41,10 +41,10 @@ class SnapshotMissing(RuntimeError):
     """No stock row has the snapshot date a report requires."""
 
 
-def published_brand_report(report: DataFrame) -> DataFrame:
-    """Brand report as published: revenue rounded to whole rupiah, stock volume dropped."""
+def published_brand_report(report: DataFrame, *keys: str) -> DataFrame:
+    """Brand report as published: revenue rounded to whole rupiah, stock volume dropped, ``keys`` kept."""
     return report.select(
-        "position", "brand", "is_total", "day_qty",
+        *keys, "position", "brand", "is_total", "day_qty",
         round_half_up("day_revenue").alias("day_rev"), "mtd_qty",
         round_half_up("mtd_revenue").alias("mtd_rev"), "sp_qty",
         round_half_up("sp_revenue").alias("sp_rev"),
@@ -58,6 +58,21 @@ def labelled(published: DataFrame) -> DataFrame:
     return published.orderBy("position").select(*[F.col(c).alias(LABEL_OF[c]) for c in LABEL_OF])
 
 
+def replace_brand_reports(reports: DataFrame, out_dir: str) -> None:
+    """Save the brand reports of many dates at once, each with ``report_date``, as ``publish_reports`` saves one.
+
+    A report replaces the one saved for its date; those of other dates stay.
+    """
+    published = published_brand_report(reports, "report_date")
+    # One task writes a date's report: one row for each brand, in order.
+    dated = published.repartition("report_date").sortWithinPartitions("report_date", "position")
+    (
+        dated.select("report_date", *[F.col(c).alias(LABEL_OF[c]) for c in LABEL_OF])
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+        .partitionBy("report_date").csv(os.path.join(out_dir, "brand_report"))
+    )
+
+
 def snapshot_exists_on(fact_stock: DataFrame, k) -> bool:
     return not fact_stock.where(F.col("stock_date") == date_lit(as_date(k))).isEmpty()
 
@@ -67,7 +82,7 @@ def publish_reports(
 ) -> DataFrame:
     """Build, round, label and save both reports for (D, K); return the published brand report.
 
-    Files go to ``<out_dir>/brand_report/<D>`` and ``<out_dir>/shop_report/<D>``
+    Files go to ``<out_dir>/brand_report/report_date=<D>`` and ``<out_dir>/shop_report/<D>``
     as CSV with the display labels; a later run for the same date overwrites them.
     Files of a report, read by name, hold its rows in position order.
     With ``require_snapshot`` a missing snapshot fails before anything is written.
@@ -78,7 +93,7 @@ def publish_reports(
     report = BR.brand_report(fact_sales, fact_stock, dim_brand, d, k)
     published = published_brand_report(report)
     labelled(published).write.mode("overwrite").option("header", True).csv(
-        os.path.join(out_dir, "brand_report", d.isoformat())
+        os.path.join(out_dir, "brand_report", f"report_date={d.isoformat()}")
     )
     shop = SR.shop_report(fact_sales, dim_store, dim_brand, d)
     wide = SR.shop_matrix_wide(shop, rounded=True).orderBy("is_total", "store_position")

@@ -76,11 +76,16 @@ class Warehouse:
         if not self.base or name.startswith("dim_"):
             return own
         if name in ("fact_sales", "fact_stock"):
-            days = _collect_dates(own, PARTITION_OF[name])
+            days = self.loaded_days(name)
             first = first.where(~F.col(PARTITION_OF[name]).isin(days)) if days else first
             own = own.where("id is not null")
         return first.unionByName(own)
 
+    def loaded_days(self, name: str) -> list[dt.date]:
+        """The days of a fact table that loads have written to this folder."""
+        path = self.path(name)
+        return _collect_dates(self.spark.read.schema(SCHEMAS[name]).parquet(path), PARTITION_OF[name]) if path_exists(self.spark, path) else []
+
     def log_with_runs(self) -> DataFrame:
         """The upload log with ``load_run``, null for rows from before the first load."""
         parts = []

@@ -38,7 +38,7 @@ def test_publish_writes_both_reports_and_rounds_after_totals(spark):
     # 200.50 + 150.50 - 2.50 = 348.50 rounds to 349, not 201 + 151 - 3 = 349 by luck: check the exact total.
     assert pub["GRAND TOTAL"].mtd_rev == 349 and pub["GRAND TOTAL"].is_total
     assert pub["Asus"].error_new == 0 and pub["Asus"].display == 2
-    brand_csv = glob.glob(os.path.join(out, "brand_report", D.isoformat(), "*.csv"))
+    brand_csv = glob.glob(os.path.join(out, "brand_report", f"report_date={D.isoformat()}", "*.csv"))
     shop_csv = glob.glob(os.path.join(out, "shop_report", D.isoformat(), "*.csv"))
     assert brand_csv and shop_csv
     with open(brand_csv[0]) as f:
