@@ -10,6 +10,10 @@ were handed to which batch, and the loader records which requests it
 published.  A batch replayed after a stop finds its requests published (or
 staged, and publishes them) and changes nothing else.
 
+A file that lands before anyone has asked to load it waits in the warehouse
+folder.  It loads with the first batch, or the next start of the stream,
+after its request has come.
+
 With ``live_totals_dir`` every batch also refreshes a per-day, per-brand
 totals table: the days a file touched are recomputed from the loaded facts
 and overwritten (dynamic partition overwrite), so late lines update their
@@ -19,12 +23,14 @@ own past days and no day is ever closed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gudang.functions.measures import REVENUE_SUM, zero_if_null
+from gudang.functions.parse import parse_sale_date
 from gudang.operators.merges import with_natural_keys
 from gudang.plans.loading import Warehouse, process_queue
 from gudang.sources.tables import path_exists
@@ -63,11 +69,30 @@ def refresh_live_totals(wh: Warehouse, days: list | None, live_totals_dir: str)
     )
 
 
+def keep_waiting(wh: Warehouse, lines: DataFrame, upload_type: str) -> None:
+    """Store the lines of files that have no request yet; a file that is stored again replaces itself."""
+    stored = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
+    stored.parquet(wh.path(f"_waiting/{upload_type}"))
+
+
+def no_longer_waiting(wh: Warehouse, requests: DataFrame, upload_type: str) -> DataFrame | None:
+    """The lines of waiting files whose request has come and isn't loaded, or None."""
+    path = wh.path(f"_waiting/{upload_type}")
+    if not path_exists(wh.spark, path):
+        return None
+    waiting = wh.spark.read.schema(SCHEMA_OF[upload_type]).parquet(path).select(*SCHEMA_OF[upload_type].names)
+    loaded = wh.runs().where("state = 'published'").select("request_id")
+    due = requests.join(loaded, "request_id", "left_anti").join(waiting.select(F.col("source_file").alias("file_name")), "file_name", "left_semi")
+    # One name for each waiting file; they pick the folders that are read.
+    names = [r.file_name for r in due.select("file_name").distinct().collect()]
+    return waiting.where(F.col("source_file").isin(names)) if names else None
+
+
 def ingest_stream(
     spark: SparkSession,
     wh: Warehouse,
     landing_dir: str,
-    upload_requests: DataFrame,
+    upload_requests: DataFrame | Callable[[], DataFrame],
     upload_type: str,
     checkpoint_dir: str,
     *,
@@ -81,33 +106,47 @@ def ingest_stream(
 
     Sales batches take up to ``FILES_PER_TRIGGER["sales"]`` files, applied in
     arrival order inside the batch; stock snapshots go one file per batch.
+    Give ``upload_requests`` as a function that reads the queue if requests
+    may come while the stream runs: each batch calls it.
     """
     max_files_per_trigger = max_files_per_trigger or FILES_PER_TRIGGER[upload_type]
-    requests = first_requests(upload_requests, upload_type)
+    queue = upload_requests if callable(upload_requests) else lambda: upload_requests
     if live_totals_dir and upload_type == "sales" and not path_exists(spark, live_totals_dir):
         refresh_live_totals(wh, None, live_totals_dir)
     empty = {t: spark.createDataFrame([], SCHEMA_OF[t]) for t in SCHEMA_OF}
 
+    def load(lines: DataFrame, files: list[str], requests: DataFrame) -> None:
+        extracts = {**empty, upload_type: lines}
+        process_queue(
+            spark, wh, requests.where(F.col("file_name").isin(files)), extracts["sales"], extracts["stock"],
+            upload_types=(upload_type,), loaded_at=loaded_at, fallback=fallback,
+        )
+        if live_totals_dir and upload_type == "sales":
+            days = lines.select(parse_sale_date("date_text")).distinct().collect()
+            refresh_live_totals(wh, sorted(r[0] for r in days if r[0] is not None), live_totals_dir)
+
+    def files_of(lines: DataFrame) -> list[str]:
+        return [r.source_file for r in lines.select("source_file").distinct().collect()]
+
+    def load_late_requests(requests: DataFrame) -> None:
+        lines = no_longer_waiting(wh, requests, upload_type)
+        if lines is not None:
+            load(lines, files_of(lines), requests)
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        files = [r.source_file for r in batch.select("source_file").distinct().collect()]
-        if files:
-            reqs = requests.where(F.col("file_name").isin(files))
-            extracts = dict(empty)
-            extracts[upload_type] = batch
-            process_queue(
-                spark, wh, reqs, extracts["sales"], extracts["stock"], upload_types=(upload_type,),
-                loaded_at=loaded_at, fallback=fallback,
-            )
-            if live_totals_dir and upload_type == "sales":
-                from gudang.functions.parse import parse_sale_date
-
-                days = sorted(
-                    r[0] for r in batch.select(parse_sale_date("date_text")).distinct().collect() if r[0] is not None
-                )
-                refresh_live_totals(wh, days, live_totals_dir)
+        requests = first_requests(queue(), upload_type)
+        load_late_requests(requests)
+        files = files_of(batch)
+        asked = {r.file_name for r in requests.where(F.col("file_name").isin(files)).select("file_name").collect()}
+        early = [f for f in files if f not in asked]
+        if early:
+            keep_waiting(wh, batch.where(F.col("source_file").isin(early)), upload_type)
+        if asked:
+            load(batch.where(F.col("source_file").isin(list(asked))), list(asked), requests)
         batch.unpersist()
 
+    load_late_requests(first_requests(queue(), upload_type))
     stream = (
         spark.readStream.schema(SCHEMA_OF[upload_type])
         .option("maxFilesPerTrigger", max_files_per_trigger)
