@@ -152,8 +152,12 @@ def prepare_sales_batch(sales_extract: DataFrame, upload_requests: DataFrame | N
     Quantity and revenue are summed (returns are negative); the store name is
     that of the group's highest line number.
     """
-    kept = kept_sales_lines(sales_extract, upload_requests)
-    return kept.groupBy("source_file", "sale_date", "id_store", "brand").agg(
+    return daily_totals(kept_sales_lines(sales_extract, upload_requests))
+
+
+def daily_totals(lines: DataFrame, *more_keys: str) -> DataFrame:
+    """Typed sales lines summed per file, date, store, brand and ``more_keys``."""
+    return lines.groupBy("source_file", "sale_date", "id_store", "brand", *more_keys).agg(
         F.max_by("store_name", "source_row").alias("store_name"),
         zero_if_null(F.sum("qty"), "bigint").alias("day_qty"),
         zero_if_null(F.sum("revenue"), "decimal(18,2)").alias("day_revenue"),

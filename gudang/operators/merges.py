@@ -93,10 +93,10 @@ def merge_stores(dim_store: DataFrame, batch_req: DataFrame, base_id: int) -> Da
     """Store dimension after the queue: names from the last request naming each store.
 
     Within one request the group with the greatest (date, brand) names the
-    store.  Known stores keep their id; new ones get ids after ``base_id``.
+    store; of several such groups the greatest name counts.  Known stores keep their id; new ones get ids after ``base_id``.
     """
     per_req = batch_req.groupBy("seq", "id_store").agg(
-        F.max_by("store_name", F.struct("batch_date", "brand")).alias("store_name")
+        F.max_by("store_name", F.struct("batch_date", "brand", "store_name")).alias("store_name")
     )
     latest = per_req.groupBy(F.col("id_store").cast("bigint").alias("id_store")).agg(
         F.max_by("store_name", "seq").alias("new_name")

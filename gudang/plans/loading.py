@@ -45,6 +45,9 @@ PARTITION_OF = {"fact_sales": "sale_date", "fact_stock": "stock_date", "upload_l
 class Warehouse:
     """A warehouse folder: typed reads of its tables and the load-run records."""
 
+    schemas = SCHEMAS
+    sales_key = MG.SALES_KEY
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -69,10 +72,10 @@ class Warehouse:
         as one row without id, so that none of an earlier time show.
         """
         path = self.path(name)
-        first = read_table(self.spark, self.base, name) if self.base else empty_table(self.spark, name)
+        first = self.typed(name, read_table(self.spark, self.base, name) if self.base else empty_table(self.spark, name))
         if not path_exists(self.spark, path):
             return first
-        own = self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
+        own = self.typed(name, self.spark.read.schema(self.schemas[name]).parquet(path).select(*self.schemas[name].names))
         if not self.base or name.startswith("dim_"):
             return own
         if name in ("fact_sales", "fact_stock"):
@@ -81,6 +84,14 @@ class Warehouse:
             own = own.where("id is not null")
         return first.unionByName(own)
 
+    def typed(self, name: str, stored: DataFrame) -> DataFrame:
+        """A stored table with the columns of this kind of warehouse."""
+        return stored
+
+    def sales_batch(self, sales_extract: DataFrame) -> DataFrame:
+        """What a load takes from the lines of sales files."""
+        return C.prepare_sales_batch(sales_extract, None)
+
     def loaded_days(self, name: str) -> list[dt.date]:
         """The days of a fact table that loads have written to this folder."""
         path = self.path(name)
@@ -148,7 +159,7 @@ def plan_run(
 
     sales_files = requests.where("upload_type = 'sales' AND ok").select(F.col("file_name").alias("source_file"))
     stock_files = requests.where("upload_type = 'stock' AND ok").select(F.col("file_name").alias("source_file"))
-    sales_batch = C.prepare_sales_batch(sales_extract.join(sales_files.distinct(), "source_file", "left_semi"), None)
+    sales_batch = wh.sales_batch(sales_extract.join(sales_files.distinct(), "source_file", "left_semi"))
     stock_batch = C.prepare_stock_batch(
         stock_extract.join(stock_files.distinct(), "source_file", "left_semi"), all_requests, fallback,
         check_headers=False,
@@ -173,7 +184,7 @@ def plan_run(
     # Fact tables of upload types the run does not contain are left untouched.
     kinds = {r.upload_type for r in requests.where("ok").select("upload_type").distinct().collect()}
     for name, req, key, measures in (
-        ("fact_sales", sales_req, MG.SALES_KEY, MG.SALES_MEASURES),
+        ("fact_sales", sales_req, wh.sales_key, MG.SALES_MEASURES),
         ("fact_stock", stock_req, MG.STOCK_KEY, MG.STOCK_MEASURES),
     ):
         if name.split("_")[1] not in kinds:
@@ -191,7 +202,7 @@ def plan_run(
         cached.append(joined)
         inserted = MG.next_ids_by_date(
             winners.where(F.col("current_id").isNull()).drop("current_id"), max_ids[name], date_col,
-            [date_col, "id_store", "brand"],
+            list(key),
         ).withColumn("action", F.lit("inserted"))
         updated = winners.where(F.col("current_id").isNotNull()).withColumnRenamed("current_id", "id").withColumn(
             "action", F.lit("updated")
@@ -203,7 +214,7 @@ def plan_run(
             .join(brand_ids, "brand")
             .withColumn("uploaded_at", ts)
         )
-        cols = [f.name for f in SCHEMAS[name].fields]
+        cols = wh.schemas[name].names
         kept = current_touched.join(updated.select("id"), "id", "left_anti").withColumn("action", F.lit("kept"))
         out[name] = written.select(*cols, "action").unionByName(kept.select(*cols, "action"))
 
@@ -276,7 +287,7 @@ def _publish(wh: Warehouse, run_id: str) -> None:
         if not path_exists(spark, os.path.join(stage, name)):
             continue
         part = PARTITION_OF[name]
-        rows = staged(name).select(*[f.name for f in SCHEMAS[name].fields])
+        rows = staged(name).select(*wh.schemas[name].names)
         (
             rows.hint("rebalance", part)
             .write.mode("overwrite")
