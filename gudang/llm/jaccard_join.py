@@ -182,6 +182,18 @@ def signature_rows(sets: DataFrame, percent: int) -> DataFrame:
     return sets.where("doc_id is not null and n_shingles > 0").select("doc_id", "n_shingles", "set_key", "shingles").mapInArrow(sign, "mark long, doc_id long, size long")
 
 
+def common_signatures(a: Column, b: Column, percent: int) -> Column:
+    """How many signatures similar sets of ``a`` and ``b`` shingles share at least.
+
+    Take the set whose signatures end first in the order of all shingles.
+    What it shares with the other lies among the other's signatures too.  So
+    it lacks no more of its signatures there than it may lack shingles.
+    """
+    overlap = F.ceil(percent * (a + b) / (100 + percent))
+    after = F.ceil(percent * F.greatest(a, b) / 100) - shingles.COMMON
+    return overlap - F.greatest(after, F.lit(0))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Of the pairs (``a``, ``b``) of document ids those that are similar.
 
@@ -229,17 +241,16 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     sets = written(shingle_sets(documents, F.col(text), width), "sets")
     rows = written(sets.drop("shingles"), "rows")
     same = Window.partitionBy("mark")
-    ends = {"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}
-    shared = written(signature_rows(sets, percent).withColumns(ends).where("first != last").drop("last"), "shared")
-    enough = lambda size: F.least(F.lit(shingles.COMMON), F.ceil(percent * size / 100))
+    ends = {"first": F.min(F.struct("doc_id", "size")).over(same), "last": F.max("doc_id").over(same)}
+    shared = written(signature_rows(sets, percent).withColumns(ends).where("first.doc_id != last").drop("last"), "shared")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         # The ids are written first, so that Spark knows their size before it decides whether to shuffle all sets.
         ids = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), name)
         return similar_pairs(pairs, sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi"), percent)
 
-    with_first = shared.where("doc_id != first").groupBy(F.col("first").alias("a"), F.col("doc_id").alias("b"), "size").count()
-    to_first = written(with_first.where(F.col("count") >= enough(F.col("size"))).drop("count"), "to_first")
+    with_first = shared.where("doc_id != first.doc_id").groupBy(F.col("first.doc_id").alias("a"), F.col("first.size").alias("a_size"), F.col("doc_id").alias("b"), "size").count()
+    to_first = written(with_first.where(F.col("count") >= common_signatures(F.col("a_size"), F.col("size"), percent)).select("a", "b", "size"), "to_first")
     links = written(compared(to_first, "first_ids"), "links")
 
     by_document = shared.groupBy("doc_id", "size").agg(F.collect_list("mark").alias("marks"))
@@ -251,8 +262,8 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     # Sets whose sizes are too far apart can't be similar.
     near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
     meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near
-    pairs = x.join(y.hint("merge"), meet).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size"), F.greatest("x.size", "y.size").alias("larger")).count()
-    across = pairs.where(F.col("count") >= enough(F.col("larger"))).select("a", "b", "size").join(to_first, ["a", "b"], "left_anti")
+    pairs = x.join(y.hint("merge"), meet).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.size").alias("a_size"), F.col("y.size").alias("size")).count()
+    across = pairs.where(F.col("count") >= common_signatures(F.col("a_size"), F.col("size"), percent)).select("a", "b", "size").join(to_first, ["a", "b"], "left_anti")
     more = written(compared(written(across, "across"), "across_ids"), "more")
     # What follows needs no shingles, and these tables are the largest.
     for name in ("sets", "shared", "open"):

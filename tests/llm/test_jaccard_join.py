@@ -94,7 +94,8 @@ def test_similar_sets_share_signatures():
             shared = len(np.intersect1d(x, y))
             if 100 * shared >= 85 * (len(x) + len(y) - shared):
                 common = np.intersect1d(shingles.signatures(x, 85, frequency), shingles.signatures(y, 85, frequency))
-                assert len(common) >= min(shingles.COMMON, -(-85 * max(len(x), len(y)) // 100))
+                overlap, after = -(-85 * (len(x) + len(y)) // 185), -(-85 * max(len(x), len(y)) // 100) - shingles.COMMON
+                assert len(common) >= overlap - max(after, 0)
 
 
 def test_tree_finds_what_pairs_find():
