@@ -242,6 +242,8 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     rows = written(sets.drop("shingles"), "rows")
     same = Window.partitionBy("mark")
     ends = {"first": F.min(F.struct("doc_id", "size")).over(same), "last": F.max("doc_id").over(same)}
+    # Sets whose sizes are too far apart can't be similar.
+    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     shared = written(signature_rows(sets, percent).withColumns(ends).where("first.doc_id != last").drop("last"), "shared")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
@@ -249,7 +251,7 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
         ids = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), name)
         return similar_pairs(pairs, sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi"), percent)
 
-    with_first = shared.where("doc_id != first.doc_id").groupBy(F.col("first.doc_id").alias("a"), F.col("first.size").alias("a_size"), F.col("doc_id").alias("b"), "size").count()
+    with_first = shared.where((F.col("doc_id") != F.col("first.doc_id")) & near("first.size", "size")).groupBy(F.col("first.doc_id").alias("a"), F.col("first.size").alias("a_size"), F.col("doc_id").alias("b"), "size").count()
     to_first = written(with_first.where(F.col("count") >= common_signatures(F.col("a_size"), F.col("size"), percent)).select("a", "b", "size"), "to_first")
     links = written(compared(to_first, "first_ids"), "links")
 
@@ -259,9 +261,7 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     apart = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("mark")
     open_marks = written(grouped.join(apart, "mark"), "open")
     x, y = open_marks.alias("x"), open_marks.alias("y")
-    # Sets whose sizes are too far apart can't be similar.
-    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
-    meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near
+    meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near("x.size", "y.size")
     pairs = x.join(y.hint("merge"), meet).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.size").alias("a_size"), F.col("y.size").alias("size")).count()
     across = pairs.where(F.col("count") >= common_signatures(F.col("a_size"), F.col("size"), percent)).select("a", "b", "size").join(to_first, ["a", "b"], "left_anti")
     more = written(compared(written(across, "across"), "across_ids"), "more")
