@@ -31,6 +31,8 @@ HELD_OUT = 1
 CHUNK_TOKENS = 3 << 18
 # Distinct tokens and pairs that one task sums up, about.
 BUCKET_KEYS = 1 << 20
+# Chunks that a task decodes together; each takes several megabytes.
+CHUNKS_TOGETHER = 4
 # Steps of expectation-maximisation.
 STEPS = 50
 
@@ -201,9 +203,10 @@ def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     spark = documents.sparkSession
     folder = work_folder(spark, "language-model")
     own = documents.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text"))
-    chunks = store(_chunks(own), f"{folder}/chunks")
+    chunks = store(_chunks(own), f"{folder}/chunks", group_rows=CHUNKS_TOGETHER)
     tokens = chunks.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    counts = store(_count(chunks, 1 + tokens // BUCKET_KEYS), f"{folder}/counts", batch_rows=4)
+    buckets = 1 + tokens // BUCKET_KEYS
+    counts = store(_count(chunks, buckets), f"{folder}/counts", batch_rows=4, group_rows=CHUNKS_TOGETHER * buckets)
     totals = counts.where("chunk is null").agg(*[F.sum(F.col(c)[i]) for c in ("fit", "train") for i in (0, 1)]).first()
     fit_types, fit_total, types, total = (int(x or 0) for x in totals)
 

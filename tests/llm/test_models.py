@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ def test_language_model_counts_and_scores(spark, monkeypatch):
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
 
+def test_language_model_reads_few_chunks_together(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 10)
+    monkeypatch.setattr(language_model, "work_folder", lambda spark, purpose: str(tmp_path))
+    docs = spark.range(60).coalesce(1).select(F.col("id").alias("doc_id"), F.lit("a few words that fill one chunk by themselves").alias("text"))
+    assert language_model.score_documents(docs).count() == 60
+    groups = [f.metadata.row_group(i).num_rows for f in map(pq.ParquetFile, tmp_path.glob("c*/*.parquet")) for i in range(f.metadata.num_row_groups)]
+    assert sum(groups) > 120 and max(groups) <= 4
+
+
 def test_weights_follow_what_explains_the_tokens():
     w = language_model.learn_weights([(3, 0.5, 0.01, 1e-4, 9000), (3, 0.0, 0.01, 1e-4, 1000), (0, 0.0, 0.0, 1e-4, 500)])
     assert np.allclose(w.sum(1), 1) and (w > 0).all()
