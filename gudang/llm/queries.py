@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gudang.llm import exact_dedup, jaccard_join, language_id, language_model, line_dedup, manifest, mixing, packing, quality_classifier, quality_rules, token_files, vector_codes, warc
 from gudang.llm.text import crc32_remainder, words
-from gudang.session import work_folder
+from gudang.session import store, work_folder
 
 FOLDS = 5
 LANGUAGE_FOLDS = 4
@@ -90,9 +90,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with how much of it the training mix takes, and when."""
+    """Every document with how much of it the training mix takes, and when.
+
+    The mix is put in training order and stored; what it takes of a document
+    is counted there.
+    """
+    folder = work_folder(spark, "mixture")
     documents = _table(spark, tables_dir, "documents").select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
-    return mixing.mix(documents).select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    # Rows are told apart by a number of their own, as ids may repeat.
+    mixed = store(mixing.mix(documents).drop("taken").withColumn("row", F.monotonically_increasing_id()), f"{folder}/documents")
+    training = store(mixing.in_training_order(mixed.select("row", "size", "positions")), f"{folder}/training")
+    used = training.groupBy("row").agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("times"))
+    return mixed.join(used, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source",
+        F.coalesce("times", F.array().cast("array<double>")).alias("positions"),
+    )
 
 
 def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:

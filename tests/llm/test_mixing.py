@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from gudang.llm import mixing
+from gudang.llm import mixing, queries
 
 
 def test_targets_share_the_rest_by_weight():
@@ -42,3 +42,17 @@ def test_mixture(spark, monkeypatch):
         early[x.source] += [p < 0.5 for p in x.positions]
     assert sum(early["B"]) / len(early["B"]) > 0.55 and sum(early["z"]) <= 2
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_query_counts_uses_in_the_training_order(spark, monkeypatch, tmp_path):
+    """A mix that loses its second half loses it in the query's result too."""
+    rows = [(i % 90, "ab"[i % 2], "word " * (i % 7)) for i in range(100)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    whole = queries.source_mixture(spark, str(tmp_path)).collect()
+    assert len(whole) == 100 and all(r.taken == r.size * len(r.positions) for r in whole)
+    assert abs(sum(r.taken for r in whole) - 1.5 * sum(r.size for r in whole)) <= 12
+    in_order = mixing.in_training_order
+    monkeypatch.setattr(mixing, "in_training_order", lambda mixed: in_order(mixed).where("position < 0.5"))
+    half = queries.source_mixture(spark, str(tmp_path)).collect()
+    assert len(half) == 100 and all(p < 0.5 for r in half for p in r.positions)
+    assert 0 < sum(r.taken for r in half) < sum(r.taken for r in whole)
