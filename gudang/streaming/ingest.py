@@ -1,9 +1,12 @@
 """Structured Streaming ingest of arriving extract files into the warehouse.
 
 Extract files land in a folder (one Parquet file of text rows per
-uploaded file).  A file-source stream picks them up oldest first, one file
-per micro-batch, and ``foreachBatch`` loads each batch with the same staged,
-idempotent loader as the batch jobs, using the file's first upload request.
+uploaded file).  A file-source stream picks them up oldest first, and
+``foreachBatch`` loads each micro-batch with the same staged, idempotent
+loader as the batch jobs, using the file's first upload request.  A batch
+takes as many files as its size allows.  The loader applies them one after
+another in the order of their requests and logs each on its own, so how many
+share a batch changes no result; it only saves the fixed cost of a load.
 
 Exactly once, across restarts: the stream's checkpoint records which files
 were handed to which batch, and the loader records which requests it
@@ -38,7 +41,8 @@ from gudang.plans.periods import FALLBACK_SNAPSHOT_DATE
 from gudang.sources.tables import SALES_EXTRACT, STOCK_EXTRACT
 
 SCHEMA_OF = {"sales": SALES_EXTRACT, "stock": STOCK_EXTRACT}
-FILES_PER_TRIGGER = {"sales": 8, "stock": 1}
+# Size of the files that one batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
 
 def first_requests(upload_requests: DataFrame, upload_type: str) -> DataFrame:
@@ -104,52 +108,52 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start the ingest stream of one upload type; returns the running query.
 
-    Sales batches take up to ``FILES_PER_TRIGGER["sales"]`` files, applied in
-    arrival order inside the batch; stock snapshots go one file per batch.
+    A batch takes files of ``BATCH_BYTES`` in all, or ``max_files_per_trigger``
+    files if given, and applies them one after another in arrival order.
     Give ``upload_requests`` as a function that reads the queue if requests
     may come while the stream runs: each batch calls it.
     """
-    max_files_per_trigger = max_files_per_trigger or FILES_PER_TRIGGER[upload_type]
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     queue = upload_requests if callable(upload_requests) else lambda: upload_requests
     if live_totals_dir and upload_type == "sales" and not path_exists(spark, live_totals_dir):
         refresh_live_totals(wh, None, live_totals_dir)
     empty = {t: spark.createDataFrame([], SCHEMA_OF[t]) for t in SCHEMA_OF}
 
-    def load(lines: DataFrame, files: list[str], requests: DataFrame) -> None:
+    def load(lines: DataFrame, requests: DataFrame) -> None:
+        """Load those requests whose files are among the lines."""
         extracts = {**empty, upload_type: lines}
+        landed = requests.join(lines.select(F.col("source_file").alias("file_name")).distinct(), "file_name", "left_semi").persist()
         process_queue(
-            spark, wh, requests.where(F.col("file_name").isin(files)), extracts["sales"], extracts["stock"],
+            spark, wh, landed, extracts["sales"], extracts["stock"],
             upload_types=(upload_type,), loaded_at=loaded_at, fallback=fallback,
         )
+        landed.unpersist()
         if live_totals_dir and upload_type == "sales":
             days = lines.select(parse_sale_date("date_text")).distinct().collect()
             refresh_live_totals(wh, sorted(r[0] for r in days if r[0] is not None), live_totals_dir)
 
-    def files_of(lines: DataFrame) -> list[str]:
-        return [r.source_file for r in lines.select("source_file").distinct().collect()]
-
     def load_late_requests(requests: DataFrame) -> None:
         lines = no_longer_waiting(wh, requests, upload_type)
         if lines is not None:
-            load(lines, files_of(lines), requests)
+            load(lines, requests)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         requests = first_requests(queue(), upload_type)
         load_late_requests(requests)
-        files = files_of(batch)
-        asked = {r.file_name for r in requests.where(F.col("file_name").isin(files)).select("file_name").collect()}
-        early = [f for f in files if f not in asked]
-        if early:
-            keep_waiting(wh, batch.where(F.col("source_file").isin(early)), upload_type)
-        if asked:
-            load(batch.where(F.col("source_file").isin(list(asked))), list(asked), requests)
+        asked = requests.select(F.col("file_name").alias("source_file"))
+        ready, early = batch, batch.join(asked, "source_file", "left_anti")
+        if not early.isEmpty():
+            keep_waiting(wh, early.select(*batch.columns), upload_type)
+            ready = batch.join(asked, "source_file", "left_semi").select(*batch.columns)
+        if not ready.isEmpty():
+            load(ready, requests)
         batch.unpersist()
 
     load_late_requests(first_requests(queue(), upload_type))
     stream = (
         spark.readStream.schema(SCHEMA_OF[upload_type])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .parquet(landing_dir)
     )
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
