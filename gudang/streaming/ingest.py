@@ -66,6 +66,7 @@ def refresh_live_totals(wh: Warehouse, days: list | None, live_totals_dir: str)
     )
     (
         totals.select("brand", "qty", "revenue", "sale_date")
+        .hint("rebalance", "sale_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sale_date")
