@@ -7,8 +7,9 @@ reaches a threshold.  The join is exact: it loses no link.
    document is given the start of its set as signatures.  Similar documents
    have several in common (see ``shingles.signatures``).
 2. Documents are compared with the first one that has the same signatures.
-3. Documents that share enough signatures but are still in different groups
-   are compared with each other.
+3. Documents that may share enough signatures but are still in different
+   groups are compared with each other.  They meet by the signatures that few
+   documents have (see ``meetings``).
 
 Each comparison puts one document's partners into a prefix tree of ordered
 shingle sets and walks it with that document's set.  Partners share the
@@ -182,6 +183,11 @@ def signature_rows(sets: DataFrame, percent: int) -> DataFrame:
     return sets.where("doc_id is not null and n_shingles > 0").select("doc_id", "n_shingles", "set_key", "shingles").mapInArrow(sign, "mark long, doc_id long, size long")
 
 
+def near(a: str, b: str, percent: int) -> Column:
+    """Whether two set sizes are close enough for similar sets."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
 def common_signatures(a: Column, b: Column, percent: int) -> Column:
     """How many signatures similar sets of ``a`` and ``b`` shingles share at least.
 
@@ -194,6 +200,42 @@ def common_signatures(a: Column, b: Column, percent: int) -> Column:
     return overlap - F.greatest(after, F.lit(0))
 
 
+def open_signatures(grouped: DataFrame, percent: int) -> DataFrame:
+    """Of signatures that several groups have those that can be the first that two similar documents share.
+
+    ``grouped`` has ``mark``, ``doc_id``, ``size`` and ``group``.  Each
+    document's signatures are put in one order, those of few documents first;
+    ``left`` counts them from a signature to the document's last.
+    """
+    several = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("owners")).where("low != high")
+    backwards = Window.partitionBy("doc_id", "size").orderBy(F.desc("owners"), F.desc("mark"))
+    ranked = grouped.join(several.select("mark", "owners"), "mark").withColumn("left", F.row_number().over(backwards)).drop("owners")
+    # No similar set of any size shares fewer than this.
+    return ranked.where(F.col("left") >= F.least(F.lit(shingles.COMMON), F.ceil(percent * F.col("size") / 100)))
+
+
+def meetings(marks: DataFrame, percent: int) -> DataFrame:
+    """A row for each open signature that documents ``a`` and ``b`` of two groups share, while enough others can follow.
+
+    The first signature that similar documents share is followed by all the
+    others they must share, in both.  So what many documents have, which comes
+    last, brings no two of them together unless they have much else in common.
+    """
+    x, y = marks.alias("x"), marks.alias("y")
+    needed = common_signatures(F.col("x.size"), F.col("y.size"), percent)
+    left = F.least("x.left", "y.left")
+    meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near("x.size", "y.size", percent) & (left >= needed)
+    return x.join(y.hint("merge"), meet).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("y.size").alias("size"), needed.alias("needed"), left.alias("left")
+    )
+
+
+def candidates(marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of two groups that may share as many signatures as similar ones do: ``a``, ``b`` and the ``size`` of ``b``."""
+    met = meetings(marks, percent).groupBy("a", "b", "size", "needed").agg(F.count("*").alias("shared"), F.min("left").alias("left"))
+    return met.where("shared + left - 1 >= needed").select("a", "b", "size")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Of the pairs (``a``, ``b``) of document ids those that are similar.
 
@@ -242,8 +284,6 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
     rows = written(sets.drop("shingles"), "rows")
     same = Window.partitionBy("mark")
     ends = {"first": F.min(F.struct("doc_id", "size")).over(same), "last": F.max("doc_id").over(same)}
-    # Sets whose sizes are too far apart can't be similar.
-    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     shared = written(signature_rows(sets, percent).withColumns(ends).where("first.doc_id != last").drop("last"), "shared")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
@@ -251,19 +291,14 @@ def similar_groups(documents: DataFrame, text: str = "text", width: int = WIDTH,
         ids = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), name)
         return similar_pairs(pairs, sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi"), percent)
 
-    with_first = shared.where((F.col("doc_id") != F.col("first.doc_id")) & near("first.size", "size")).groupBy(F.col("first.doc_id").alias("a"), F.col("first.size").alias("a_size"), F.col("doc_id").alias("b"), "size").count()
+    with_first = shared.where((F.col("doc_id") != F.col("first.doc_id")) & near("first.size", "size", percent)).groupBy(F.col("first.doc_id").alias("a"), F.col("first.size").alias("a_size"), F.col("doc_id").alias("b"), "size").count()
     to_first = written(with_first.where(F.col("count") >= common_signatures(F.col("a_size"), F.col("size"), percent)).select("a", "b", "size"), "to_first")
     links = written(compared(to_first, "first_ids"), "links")
 
     by_document = shared.groupBy("doc_id", "size").agg(F.collect_list("mark").alias("marks"))
     with_group = by_document.join(components(links).withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
     grouped = with_group.select(F.explode("marks").alias("mark"), "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
-    apart = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("mark")
-    open_marks = written(grouped.join(apart, "mark"), "open")
-    x, y = open_marks.alias("x"), open_marks.alias("y")
-    meet = (F.col("x.mark") == F.col("y.mark")) & (F.col("x.group") < F.col("y.group")) & near("x.size", "y.size")
-    pairs = x.join(y.hint("merge"), meet).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.size").alias("a_size"), F.col("y.size").alias("size")).count()
-    across = pairs.where(F.col("count") >= common_signatures(F.col("a_size"), F.col("size"), percent)).select("a", "b", "size").join(to_first, ["a", "b"], "left_anti")
+    across = candidates(written(open_signatures(grouped, percent), "open"), percent).join(to_first, ["a", "b"], "left_anti")
     more = written(compared(written(across, "across"), "across_ids"), "more")
     # What follows needs no shingles, and these tables are the largest.
     for name in ("sets", "shared", "open"):

@@ -80,6 +80,17 @@ def test_odd_rows(spark):
     assert jaccard_join.similar_groups(df.limit(0)).count() == 0
 
 
+def test_common_signatures_bring_few_documents_together(spark):
+    """What 300 documents share pairs none of them, while two that share enough else still meet."""
+    everywhere = [(mark, doc, 100, doc) for doc in range(300) for mark in range(8)]
+    own = [(1000 + 20 * doc + i, doc, 100, doc) for doc in range(300) for i in range(12)]
+    both = [(9000 + i, doc, 100, doc) for doc in (7, 8) for i in range(6)]
+    df = spark.createDataFrame(everywhere + own + both, "mark long, doc_id long, size long, group long")
+    marks = jaccard_join.open_signatures(df, 85)
+    assert {(r.a, r.b) for r in jaccard_join.meetings(marks, 85).collect()} == {(7, 8)}
+    assert [tuple(r) for r in jaccard_join.candidates(marks, 85).collect()] == [(7, 8, 100)]
+
+
 def test_similar_sets_share_signatures():
     r = np.random.default_rng(3)
     frequency = r.integers(0, 9, shingles.CELLS)
