@@ -25,7 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     weights = quality_classifier.train(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality")
     scored = quality_classifier.score(docs.select("text", F.struct(*docs.columns).alias("document")), weights, columns=("document",))
-    return scored.where(F.col("score") >= quality_classifier.THRESHOLD).select("document.*")
+    # Stored, so that Python functions get few texts at a time, whoever reads the result.
+    return store(scored.where(F.col("score") >= quality_classifier.THRESHOLD).select("document.*"), f"{work_folder(spark, 'good')}/documents", batch_rows=250)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

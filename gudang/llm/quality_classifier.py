@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from gudang.llm.memory import frugal
 from gudang.llm.shingles import mix
 from gudang.llm.text import words
+from gudang.session import settings
 
 # Hash cells, each with a weight.
 CELLS = 1 << 18
@@ -109,7 +110,8 @@ def train(documents: DataFrame, labels: DataFrame, label: str, text: str = "text
     some = marked.withColumn("order", F.xxhash64("doc_id", "label")).orderBy("order").limit(max_rows)
     joined = documents.select("doc_id", F.col(text).alias("text")).where("text is not null").join(F.broadcast(some), "doc_id")
     features = joined.select(*_hashes(F.col("text")), "order", "label").mapInArrow(featurise, "order long, label int, cells array<int>, counts array<int>")
-    found = features.orderBy("order").coalesce(1).mapInArrow(learn, "weights array<double>").collect()
+    with settings(documents.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "250"}):
+        found = features.orderBy("order").coalesce(1).mapInArrow(learn, "weights array<double>").collect()
     return np.sum([r["weights"] for r in found], axis=0) if found else np.zeros(CELLS + 1)
 
 

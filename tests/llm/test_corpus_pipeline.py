@@ -38,6 +38,13 @@ def test_good_documents_stay_whole(spark, tables):
     assert set(rows_of(kept)) <= set(rows_of(docs)) and kept.where("doc_id = 5").count() == 2
 
 
+def test_readers_of_good_documents_do_not_score_them_again(spark, tables):
+    """Texts are scored a few at a time, whatever batches the reader's own Python functions get."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    kept = corpus_pipeline.keep_good(spark, docs, tables)
+    assert kept.inputFiles() and not set(kept.inputFiles()) & set(docs.inputFiles())
+
+
 def test_one_of_each_group_of_copies_stays(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     once = corpus_pipeline.drop_copies(spark, docs, tables)
