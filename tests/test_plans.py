@@ -35,3 +35,11 @@ def test_cleaning_has_no_python_stage(spark):
     assert "EvalPython" not in plan and "MapInPandas" not in plan
     # Partial aggregation before the shuffle of the batch keys.
     assert plan.count("HashAggregate") >= 2
+
+
+def test_copies_of_lines_are_found_without_sorting(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for job in (X.prepare_sales_batch_job, X.prepare_stock_batch_job):
+        plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        by_line = [step for step in plan.splitlines() if "Aggregate(key" in step and "source_row" in step.split("functions=")[0]]
+        assert by_line and all("HashAggregate" in step for step in by_line)
